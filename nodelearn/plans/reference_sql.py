@@ -1,0 +1,141 @@
+"""DuckDB SQL stating what the preparation and graph jobs return.
+
+Each constant is one SELECT over the raw input tables registered as views
+under their own names (graph_nodes, graph_links, class_map, id_map,
+feature_matrix). The tests run them in DuckDB and compare with the Spark jobs.
+"""
+
+_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+_LABELS_PATTERN = r"\s*\[\s*(" + _NUMBER + r"\s*,\s*){120}" + _NUMBER + r"\s*\]\s*"
+
+# Shared CTEs: validated labels, id map, features, listed nodes, assembled nodes,
+# split membership, distinct pairs and induced edges.
+BASE_CTES = rf"""
+cm AS (
+  SELECT CASE WHEN regexp_full_match(trim(node_key, E' \t\n\r'), '-?[0-9]+')
+              THEN TRY_CAST(trim(node_key, E' \t\n\r') AS BIGINT) END AS node_id,
+         CASE WHEN labels_text IS NOT NULL AND regexp_full_match(labels_text, '{_LABELS_PATTERN}')
+              THEN list_transform(string_split(regexp_replace(labels_text, '[\[\]\s]', '', 'g'), ','),
+                                  lambda v: CAST(v AS DOUBLE)) END AS vals
+  FROM class_map
+),
+cm_ok AS (
+  SELECT node_id, list_transform(vals, lambda v: CASE WHEN v = 1 THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS labels
+  FROM cm
+  WHERE node_id IS NOT NULL AND vals IS NOT NULL AND list_bool_and(list_transform(vals, lambda v: v = 0 OR v = 1))
+),
+labels AS (
+  SELECT node_id, any_value(labels) AS labels FROM cm_ok GROUP BY node_id HAVING count(DISTINCT labels) = 1
+),
+im AS (
+  SELECT CASE WHEN regexp_full_match(trim(node_key, E' \t\n\r'), '-?[0-9]+')
+              THEN TRY_CAST(trim(node_key, E' \t\n\r') AS BIGINT) END AS node_id, row_idx
+  FROM id_map
+),
+id_rows AS (
+  SELECT node_id, min(row_idx) AS row_idx FROM im WHERE node_id IS NOT NULL
+  GROUP BY node_id HAVING min(row_idx) = max(row_idx)
+),
+feats AS (
+  SELECT i.node_id, f.features
+  FROM id_rows i JOIN feature_matrix f USING (row_idx)
+  WHERE len(f.features) = 50 AND list_bool_and(list_transform(f.features, lambda v: isfinite(v)))
+),
+listed AS (
+  SELECT node_id, any_value(graph_id) AS graph_id, any_value(test) AS test, any_value(val) AS val
+  FROM (SELECT DISTINCT node_id, graph_id, test, val FROM graph_nodes)
+  GROUP BY node_id HAVING count(*) = 1
+),
+nodes AS (
+  SELECT l.node_id, l.graph_id, l.test, l.val, f.features, b.labels
+  FROM listed l JOIN labels b USING (node_id) JOIN feats f USING (node_id)
+),
+members AS (
+  SELECT node_id, 'train' AS split FROM nodes WHERE test = false AND val = false
+  UNION ALL SELECT node_id, 'val' FROM nodes WHERE val
+  UNION ALL SELECT node_id, 'test' FROM nodes WHERE test
+),
+pairs AS (
+  SELECT DISTINCT source, target FROM graph_links WHERE target IS NOT NULL
+),
+edges AS (
+  SELECT a.split, p.source, p.target
+  FROM pairs p JOIN members a ON a.node_id = p.source JOIN members b ON b.node_id = p.target AND b.split = a.split
+)
+"""
+
+LOAD_CLASS_MAP_SQL = "WITH " + BASE_CTES + "SELECT node_id, labels FROM labels"
+
+LOAD_ID_MAP_SQL = "WITH " + BASE_CTES + "SELECT node_id, row_idx FROM id_rows"
+
+ALIGN_FEATURES_SQL = "WITH " + BASE_CTES + "SELECT node_id, features FROM feats"
+
+ASSEMBLE_NODES_SQL = "WITH " + BASE_CTES + "SELECT node_id, graph_id, test, val, features, labels FROM nodes"
+
+SPLIT_MEMBERSHIP_SQL = "WITH " + BASE_CTES + "SELECT node_id, split FROM members"
+
+INDUCED_EDGES_SQL = "WITH " + BASE_CTES + "SELECT split, source, target FROM edges"
+
+NEIGHBOR_MEAN_SQL = "WITH " + BASE_CTES + """,
+msg AS (
+  SELECT e.split, e.target AS node_id, list_append(n.features, 1.0) AS f
+  FROM edges e JOIN nodes n ON n.node_id = e.source
+),
+cells AS (
+  SELECT m.split, m.node_id, r.i, m.f[r.i + 1] AS v FROM msg m, range(51) r(i)
+),
+per_cell AS (
+  SELECT split, node_id, i, avg(v) AS v, count(*) AS c FROM cells GROUP BY split, node_id, i
+)
+SELECT split, node_id, list(v ORDER BY i) AS neighbor_mean, max(c) AS in_degree
+FROM per_cell GROUP BY split, node_id
+"""
+
+DEGREE_TABLE_SQL = "WITH " + BASE_CTES + """,
+ends AS (
+  SELECT target AS node_id, 1 AS i, 0 AS o FROM pairs
+  UNION ALL SELECT source, 0, 1 FROM pairs
+)
+SELECT node_id, sum(i)::BIGINT AS in_degree, sum(o)::BIGINT AS out_degree FROM ends GROUP BY node_id
+"""
+
+DISTINCT_LINKS_SQL = """
+SELECT source, target, count(*) AS copies, min(recorded_at) AS first_recorded
+FROM graph_links WHERE target IS NOT NULL GROUP BY source, target
+"""
+
+RECIPROCAL_LINKS_SQL = "WITH " + BASE_CTES + """
+SELECT p.source, p.target FROM pairs p JOIN pairs r ON r.source = p.target AND r.target = p.source
+"""
+
+SYMMETRIZE_LINKS_SQL = "WITH " + BASE_CTES + """
+SELECT DISTINCT split, source, target FROM (
+  SELECT split, source, target FROM edges UNION ALL SELECT split, target, source FROM edges
+)
+"""
+
+SPLIT_LEAKAGE_AUDIT_SQL = "WITH " + BASE_CTES + """,
+lab AS (
+  SELECT node_id,
+         CASE WHEN test AND val THEN 'val+test' WHEN val THEN 'val' WHEN test THEN 'test'
+              WHEN test = false AND val = false THEN 'train' ELSE 'none' END AS s
+  FROM nodes
+)
+SELECT a.s AS source_split, b.s AS target_split, count(*) AS links
+FROM pairs p JOIN lab a ON a.node_id = p.source JOIN lab b ON b.node_id = p.target
+GROUP BY 1, 2
+"""
+
+CROSS_GRAPH_LINKS_SQL = "WITH " + BASE_CTES + """
+SELECT a.graph_id AS source_graph, b.graph_id AS target_graph, count(*) AS links
+FROM pairs p JOIN nodes a ON a.node_id = p.source JOIN nodes b ON b.node_id = p.target
+WHERE a.graph_id IS NOT NULL AND b.graph_id IS NOT NULL AND a.graph_id <> b.graph_id
+GROUP BY 1, 2
+"""
+
+LABEL_CARDINALITY_SQL = "WITH " + BASE_CTES + """
+SELECT m.split, len(list_filter(n.labels, lambda v: v = 1))::INTEGER AS positives, count(*) AS nodes
+FROM members m JOIN nodes n USING (node_id) GROUP BY 1, 2
+"""
+
+MAX_NODE_ID_SQL = "WITH " + BASE_CTES + "SELECT max(node_id) AS max_id FROM members WHERE split = 'train'"
