@@ -32,8 +32,10 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str, fil
     """A file stream over one input table, a single Parquet file or a folder of them."""
     from pyarrow import fs
 
+    from nodelearn.sources.files import arrow_filesystem
+
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    filesystem, inner = fs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+    filesystem, inner = arrow_filesystem(path)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
