@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from nodelearn.settings import NUM_LABELS
 
-# A JSON number: optional minus, integer part without leading zeros, optional
-# fraction and exponent.
-JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 # A decimal number as written by common float formatters, exponent allowed.
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
@@ -24,33 +21,24 @@ def node_id_from_key(key: Column) -> Column:
     return F.when(trimmed.rlike(r"^-?[0-9]+$"), trimmed.try_cast("bigint"))
 
 
-def json_number_array_pattern(width: int) -> str:
-    """Regex for a JSON array of exactly ``width`` numbers, any white space between tokens."""
-    return r"^\s*\[\s*(?:" + JSON_NUMBER + r"\s*,\s*){" + str(width - 1) + "}" + JSON_NUMBER + r"\s*\]\s*$"
-
-
-def number_list(text: Column) -> Column:
-    """The numbers of a bracketed comma-separated list, as doubles in order."""
-    inner = F.regexp_replace(text, r"[\[\]\s]", "")
-    return F.transform(F.split(inner, ","), lambda v: v.cast("double"))
-
-
 def label_vector(text: Column, width: int = NUM_LABELS) -> Column:
     """The 0/1 label vector of a JSON array text, or null when the text is not one.
 
-    Valid text is a JSON array of exactly ``width`` numbers each equal to 0 or 1.
+    Valid text is a JSON array of exactly ``width`` numbers each equal to 0 or
+    1, with any white space between tokens. The JSON parser reads the array;
+    the bracket check rejects text after it, which the parser would ignore.
     Values come back as 0.0 and 1.0 in array order.
     """
-    values = number_list(text)
-    ok = text.isNotNull() & text.rlike(json_number_array_pattern(width)) & F.forall(
-        values, lambda v: (v == 0.0) | (v == 1.0)
-    )
-    return F.when(ok, F.transform(values, lambda v: F.when(v == 1.0, 1.0).otherwise(0.0)))
+    values = F.from_json(text, "array<double>")
+    one_array = text.rlike(r"^\s*\[[^\[\]]*\]\s*$")
+    only_bits = F.size(F.array_remove(F.array_remove(values, 0.0), 1.0)) == 0
+    ok = text.isNotNull() & one_array & values.isNotNull() & (F.size(values) == width) & only_bits
+    return F.when(ok, values.try_cast("array<int>").cast("array<double>"))
 
 
 def label_bits(labels: Column) -> Column:
-    """A 0/1 vector spelled as a string, so vectors compare and aggregate as text."""
-    return F.array_join(F.transform(labels, lambda v: F.when(v == 1.0, "1").otherwise("0")), "")
+    """A 0/1 vector spelled as text, so vectors compare and aggregate as strings."""
+    return labels.cast("array<int>").cast("string")
 
 
 def all_finite(values: Column) -> Column:

@@ -183,5 +183,5 @@ def ingested_labels(spark: SparkSession, out_dir: str) -> DataFrame:
     state = read_latest(spark, f"{out_dir}/labels", ["node_id"], LABEL_STATE_SCHEMA)
     return state.where(F.col("lo") == F.col("hi")).select(
         "node_id",
-        F.transform(F.sequence(F.lit(1), F.length("lo")), lambda i: F.substring("lo", i, 1).cast("double")).alias("labels"),
+        F.from_json("lo", "array<double>").alias("labels"),
     )
