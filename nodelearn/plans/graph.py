@@ -36,8 +36,21 @@ class SplitGraph:
     @property
     def nodes(self) -> DataFrame:
         """Assembled labelled nodes: node_id, graph_id, test, val, features, labels."""
+        if "nodes" in self._cache:
+            return self._cache["nodes"]
         return self.tables.nodes
 
+    def with_node_table(self, path: str) -> "SplitGraph":
+        """Write the assembled nodes once to ``path`` and build every later table from that copy.
+
+        The raw label, id and feature inputs are then parsed once, however
+        many tables are derived from the nodes.
+        """
+        from nodelearn.plans.io import write_table
+
+        written = write_table(self.tables.nodes, path)
+        return SplitGraph(self.inputs, {"nodes": written})
+
     @cached_property
     def members(self) -> DataFrame:
         """Assembled nodes with one row per split they belong to."""

@@ -50,6 +50,7 @@ def export_design_table(
     Rows whose widths are not 102 and 121, or whose inputs are not finite,
     raise an error before any training step runs.
     """
+    graph = graph.with_node_table(f"{out_dir}/nodes")
     design = graph.undirected_design("train") if undirected else graph.design("train")
     batched = assign_batches(design, batch_size, num_buckets)
     table = write_table(
@@ -277,7 +278,7 @@ def train_by_graph(
 ) -> TrainResult:
     """Load the raw inputs, build the per-graph design table and train graph by graph."""
     out_dir = out_dir or new_output_dir(spark, "by-graph")
-    graph = SplitGraph.from_folder(spark, data_dir)
+    graph = SplitGraph.from_folder(spark, data_dir).with_node_table(f"{out_dir}/nodes")
     design = graph.single_bias_design("train", same_graph=True)
     w0 = start_weights(rows=SINGLE_BIAS_WIDTH) if weights is None else weights
     return fit_by_graph(spark, design, w0, out_dir, epochs, lr, max_chunk_rows=max_chunk_rows)
