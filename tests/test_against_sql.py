@@ -7,6 +7,7 @@ import os
 import pytest
 
 from nodelearn.plans import graph_reports as G
+from nodelearn.plans import model_jobs as J
 from nodelearn.plans import preparation as P
 from nodelearn.plans import reference_sql as S
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
@@ -27,6 +28,25 @@ CASES = [
     (G.cross_graph_links, S.CROSS_GRAPH_LINKS_SQL, ["source_graph", "target_graph"]),
     (G.label_cardinality, S.LABEL_CARDINALITY_SQL, ["split", "positives"]),
     (G.max_node_id, S.MAX_NODE_ID_SQL, None),
+    (P.append_bias, S.APPEND_BIAS_SQL, ["node_id"]),
+    (G.edge_messages, S.EDGE_MESSAGES_SQL, ["source", "target"]),
+    (G.attach_neighbors, S.ATTACH_NEIGHBORS_SQL, ["split", "node_id"]),
+    (G.isolated_nodes, S.ISOLATED_NODES_SQL, ["split", "node_id"]),
+    (G.design_rows, S.DESIGN_ROWS_SQL, ["node_id"]),
+    (G.undirected_neighbor_mean, S.UNDIRECTED_NEIGHBOR_MEAN_SQL, ["node_id"]),
+    (G.by_graph_design, S.BY_GRAPH_DESIGN_SQL, ["node_id"]),
+    (G.reverse_links, S.REVERSE_LINKS_SQL, None),
+    (G.degree_histogram, S.DEGREE_HISTOGRAM_SQL, ["in_degree"]),
+    (G.top_hubs, S.TOP_HUBS_SQL, ["rank"]),
+    (G.graph_quality_report, S.GRAPH_QUALITY_REPORT_SQL, ["check"]),
+    (G.graph_sizes, S.GRAPH_SIZES_SQL, ["graph_id"]),
+    (G.split_summary, S.SPLIT_SUMMARY_SQL, ["split"]),
+    (G.label_prevalence, S.LABEL_PREVALENCE_SQL, ["split", "label_idx"]),
+    (G.feature_stats, S.FEATURE_STATS_SQL, ["split", "feature_idx"]),
+    (P.node_coverage, S.NODE_COVERAGE_SQL, ["node_id"]),
+    (P.quarantine_report, S.QUARANTINE_REPORT_SQL, ["source_table", "reason"]),
+    (J.assign_batches, S.ASSIGN_BATCHES_SQL, ["node_id"]),
+    (J.batch_sizes, S.BATCH_SIZES_SQL, ["batch_id"]),
 ]
 
 
