@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 _POSITION_BITS = 33
 
 
+def _partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count, the cluster's own sizing of a shuffle."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+
+
 def rank_within(df: DataFrame, group_col: str, order_col: str, num_partitions: int | None = None) -> DataFrame:
     """Add ``rank``: the 1-based position of each row by ``order_col`` within its ``group_col``.
 
@@ -23,8 +28,7 @@ def rank_within(df: DataFrame, group_col: str, order_col: str, num_partitions: i
     checkpointed so that the positions and the partition counts derived from
     them come from one evaluation.
     """
-    spark = df.sparkSession
-    n = num_partitions or max(spark.sparkContext.defaultParallelism, 1)
+    n = num_partitions or _partitions(df)
     tagged = (
         df.repartitionByRange(n, group_col, order_col)
         .sortWithinPartitions(group_col, order_col)
@@ -100,8 +104,7 @@ def running_total(df: DataFrame, order_col: str, value_col: str, num_partitions:
     partition is shared as a table of one row per partition, and each
     partition adds its own prefix in a window confined to that partition.
     """
-    spark = df.sparkSession
-    n = num_partitions or max(spark.sparkContext.defaultParallelism, 1)
+    n = num_partitions or _partitions(df)
     tagged = (
         df.repartitionByRange(n, order_col).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     )

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nodelearn.functions.parsing import all_finite, node_id_from_key
 from nodelearn.operators import nodes as V
 from nodelearn.plans.graph import SplitGraph
 from nodelearn.plans.io import write_table
-from nodelearn.settings import new_output_dir
+from nodelearn.settings import NUM_FEATURES, new_output_dir
 from nodelearn.sources.tables import read_table
 
 
@@ -69,11 +70,8 @@ def node_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _id_map_reasons(graph: SplitGraph) -> DataFrame:
-    """The first failing reason of every rejected raw id-map row."""
-    from nodelearn.functions.parsing import all_finite, node_id_from_key
-    from nodelearn.settings import NUM_FEATURES
-
-    raw = graph.inputs.id_map.select("row_idx", node_id_from_key(F.col("node_key")).alias("node_id"))
+    """node_key and first failing reason of every rejected raw id-map row."""
+    raw = graph.inputs.id_map.select("node_key", "row_idx", node_id_from_key(F.col("node_key")).alias("node_id"))
     conflicting = (
         graph.tables.id_rows.quarantine.where(F.col("reason") == "conflict")
         .select(node_id_from_key(F.col("node_key")).alias("node_id"))
@@ -87,39 +85,54 @@ def _id_map_reasons(graph: SplitGraph) -> DataFrame:
         raw.join(conflicting, "node_id", "left")
         .join(status, "row_idx", "left")
         .select(
+            "node_key",
             F.when(F.col("node_id").isNull(), "bad_key")
             .when(F.col("conflict"), "conflict")
             .when(F.col("ok").isNull(), "missing_row")
             .when(~F.col("ok"), "non_finite")
-            .alias("reason")
+            .alias("reason"),
         )
         .where(F.col("reason").isNotNull())
     )
 
 
-def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw input rows rejected by validation, counted per table and first failing reason."""
-    graph = SplitGraph.from_folder(spark, data_dir)
-    t = graph.tables
-    links = graph.inputs.graph_links
+def _link_reasons(graph: SplitGraph) -> DataFrame:
+    """source, target and reason of every rejected raw link row: null_target, then dangling."""
     ids = graph.inputs.graph_nodes.select("node_id").distinct()
-    link_reason = (
-        links.join(ids.select(F.col("node_id").alias("source"), F.lit(True).alias("s_ok")), "source", "left")
+    return (
+        graph.inputs.graph_links.join(ids.select(F.col("node_id").alias("source"), F.lit(True).alias("s_ok")), "source", "left")
         .join(ids.select(F.col("node_id").alias("target"), F.lit(True).alias("t_ok")), "target", "left")
         .select(
+            "source",
+            "target",
             F.when(F.col("target").isNull(), "null_target")
             .when(F.col("s_ok").isNull() | F.col("t_ok").isNull(), "dangling")
-            .alias("reason")
+            .alias("reason"),
         )
         .where(F.col("reason").isNotNull())
     )
+
+
+def quarantine_rows(graph: SplitGraph) -> DataFrame:
+    """Every raw input row that validation rejects: source_table, record (its key as text), reason."""
+    t = graph.tables
     parts = [
-        t.labels.quarantine.select(F.lit("class_map").alias("source_table"), "reason"),
-        _id_map_reasons(graph).select(F.lit("id_map").alias("source_table"), "reason"),
-        t.listed.quarantine.select(F.lit("graph_nodes").alias("source_table"), "reason"),
-        link_reason.select(F.lit("graph_links").alias("source_table"), "reason"),
+        t.labels.quarantine.select(F.lit("class_map").alias("source_table"), F.col("node_key").alias("record"), "reason"),
+        _id_map_reasons(graph).select(F.lit("id_map").alias("source_table"), F.col("node_key").alias("record"), "reason"),
+        t.listed.quarantine.select(F.lit("graph_nodes").alias("source_table"), F.col("node_id").cast("string").alias("record"), "reason"),
+        _link_reasons(graph).select(
+            F.lit("graph_links").alias("source_table"),
+            F.concat_ws("->", F.col("source").cast("string"), F.coalesce(F.col("target").cast("string"), F.lit("null"))).alias("record"),
+            "reason",
+        ),
     ]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
+    return rows
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw input rows rejected by validation, counted per table and first failing reason."""
+    rows = quarantine_rows(SplitGraph.from_folder(spark, data_dir))
     return rows.groupBy("source_table", "reason").agg(F.count(F.lit(1)).alias("rows"))

@@ -21,6 +21,7 @@ from nodelearn.operators import model as M
 from nodelearn.operators.batching import assign_batches, running_total
 from nodelearn.plans.graph import SplitGraph
 from nodelearn.plans.io import read_if_present, write_table
+from nodelearn.plans.preparation import quarantine_rows
 from nodelearn.settings import INPUT_WIDTH, NUM_LABELS, SINGLE_BIAS_WIDTH, new_output_dir, start_weights
 
 HISTORY_SCHEMA = "step int, loss double, accuracy double, seconds double"
@@ -50,6 +51,7 @@ def export_design_table(
     Rows whose widths are not 102 and 121, or whose inputs are not finite,
     raise an error before any training step runs.
     """
+    write_table(quarantine_rows(graph), f"{out_dir}/quarantine", ["source_table"])
     graph = graph.with_node_table(f"{out_dir}/nodes")
     design = graph.undirected_design("train") if undirected else graph.design("train")
     batched = assign_batches(design, batch_size, num_buckets)
