@@ -7,10 +7,12 @@ execution can split when one target's partition is skewed.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nodelearn.operators.nodes import split_label
+from nodelearn.operators.nodes import select_split, split_label
 
 
 def distinct_pairs(links: DataFrame) -> DataFrame:
@@ -214,3 +216,28 @@ def graph_sizes(links: DataFrame, nodes: DataFrame) -> DataFrame:
         "test_nodes",
         F.coalesce(F.col("internal_links"), F.lit(0)).cast("bigint").alias("internal_links"),
     )
+
+
+def intersect_edges(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct (source, target) pairs present in both edge sets."""
+    return a.select("source", "target").intersect(b.select("source", "target"))
+
+
+@dataclass(frozen=True)
+class Graph:
+    """A node table and an edge table whose two ends are all in it."""
+
+    nodes: DataFrame
+    edges: DataFrame
+
+
+def split_graph(nodes: DataFrame, links: DataFrame, predicate) -> Graph:
+    """The inductive subgraph of the nodes a predicate selects: those nodes and the distinct links between them."""
+    chosen = select_split(nodes, predicate)
+    ids = chosen.select("node_id")
+    edges = (
+        distinct_pairs(links)
+        .join(ids.withColumnRenamed("node_id", "source"), "source", "left_semi")
+        .join(ids.withColumnRenamed("node_id", "target"), "target", "left_semi")
+    )
+    return Graph(chosen, edges)

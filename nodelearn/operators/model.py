@@ -230,3 +230,22 @@ def weights_from_frame(rows: list, n_in: int, n_out: int) -> np.ndarray:
     for r in rows:
         w[r["i"], r["j"]] = r["w"]
     return w
+
+
+def grouped_cell_metrics(scored: DataFrame, by: str | None = None, floored: bool = False) -> DataFrame:
+    """Loss and accuracy over scored rows (a, labels).
+
+    With ``by`` None: plain means over all cells. With a column name: the
+    cell means of each group, then their unweighted mean, so small groups
+    weigh as much as large ones.
+    """
+    loss = floored_cell_loss(F.col("a"), F.col("labels")) if floored else cell_loss(F.col("a"), F.col("labels"))
+    keys = [by] if by else []
+    per_row = scored.select(
+        *keys,
+        array_sum(loss).alias("_l"),
+        array_sum(correct_cells(F.col("a"), F.col("labels"))).alias("_c"),
+        F.size("labels").alias("_k"),
+    )
+    cells = per_row.groupBy(*keys).agg((F.sum("_l") / F.sum("_k")).alias("loss"), (F.sum("_c") / F.sum("_k")).alias("accuracy"))
+    return cells.agg(F.avg("loss").alias("loss"), F.avg("accuracy").alias("accuracy")) if by else cells

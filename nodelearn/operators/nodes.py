@@ -196,3 +196,16 @@ def node_coverage(inputs: GraphInputs, tables: NodeTables) -> DataFrame:
         "node_id",
         *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ("conflicting", "has_labels", "has_features", "assembled")],
     )
+
+
+SPLIT_PREDICATES = {
+    "train": "test = false AND val = false",
+    "val": "val",
+    "test": "test",
+}
+
+
+def select_split(nodes: DataFrame, predicate: str | Column) -> DataFrame:
+    """Nodes selected by any SQL predicate over their columns; the presets are SPLIT_PREDICATES."""
+    cond = F.expr(SPLIT_PREDICATES.get(predicate, predicate)) if isinstance(predicate, str) else predicate
+    return nodes.where(cond)
