@@ -222,7 +222,7 @@ def weights_frame(spark, weights: np.ndarray) -> DataFrame:
     n_in, n_out = weights.shape
     i, j = np.meshgrid(np.arange(n_in), np.arange(n_out), indexing="ij")
     table = pa.table({"i": i.ravel().astype(np.int32), "j": j.ravel().astype(np.int32), "w": weights.ravel()})
-    return spark.createDataFrame(table.to_pandas(), "i int, j int, w double")
+    return spark.createDataFrame(table)
 
 
 def weights_from_frame(rows: list, n_in: int, n_out: int) -> np.ndarray:

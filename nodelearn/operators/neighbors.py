@@ -60,11 +60,11 @@ def attach_neighbors(
     )
 
 
-def split_neighbors(members: DataFrame, edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def split_neighbors(members: DataFrame, edges: DataFrame, nodes: DataFrame, features: int = NUM_FEATURES) -> DataFrame:
     """Every (split, node) with its bias-extended neighbour mean ``m`` and ``in_degree``."""
     f = append_bias(nodes).select("node_id", "f")
-    means = neighbor_mean(edges, f, NUM_FEATURES + 1)
-    return attach_neighbors(members.select("split", "node_id"), means, NUM_FEATURES + 1)
+    means = neighbor_mean(edges, f, features + 1)
+    return attach_neighbors(members.select("split", "node_id"), means, features + 1)
 
 
 def design_rows(members: DataFrame, neighbors: DataFrame, split: str = "train") -> DataFrame:
@@ -75,17 +75,19 @@ def design_rows(members: DataFrame, neighbors: DataFrame, split: str = "train")
     )
 
 
-def undirected_neighbors(members: DataFrame, sym_edges: DataFrame, nodes: DataFrame, split: str = "train") -> DataFrame:
+def undirected_neighbors(
+    members: DataFrame, sym_edges: DataFrame, nodes: DataFrame, split: str = "train", features: int = NUM_FEATURES
+) -> DataFrame:
     """Neighbour means of one split over its symmetrised edges; column ``degree``."""
     f = append_bias(nodes).select("node_id", "f")
     e = sym_edges.where(F.col("split") == split)
-    means = neighbor_mean(e, f, NUM_FEATURES + 1, degree_col="degree")
+    means = neighbor_mean(e, f, features + 1, degree_col="degree")
     m = members.where(F.col("split") == split).select("split", "node_id")
-    return attach_neighbors(m, means, NUM_FEATURES + 1, degree_col="degree")
+    return attach_neighbors(m, means, features + 1, degree_col="degree")
 
 
 def single_bias_rows(
-    members: DataFrame, edges: DataFrame, split: str, same_graph: bool
+    members: DataFrame, edges: DataFrame, split: str, same_graph: bool, features: int = NUM_FEATURES
 ) -> DataFrame:
     """Inputs of the single-bias layer for one split: features ++ [1] ++ mean of raw neighbour features.
 
@@ -106,8 +108,8 @@ def single_bias_rows(
             .select("split", "source", "target")
         )
     raw = m.select("node_id", F.col("features").alias("raw"))
-    means = neighbor_mean(e, raw, NUM_FEATURES, vec_col="raw")
-    with_m = attach_neighbors(m.select("split", "node_id", "graph_id", "features", "labels"), means, NUM_FEATURES)
+    means = neighbor_mean(e, raw, features, vec_col="raw")
+    with_m = attach_neighbors(m.select("split", "node_id", "graph_id", "features", "labels"), means, features)
     return with_m.select(
         "node_id",
         "graph_id",

@@ -24,9 +24,7 @@ from nodelearn.plans.io import read_if_present, write_table
 from nodelearn.plans.preparation import quarantine_rows
 from nodelearn.settings import INPUT_WIDTH, NUM_LABELS, SINGLE_BIAS_WIDTH, new_output_dir, start_weights
 
-HISTORY_SCHEMA = "step int, loss double, accuracy double, seconds double"
 EPOCH_SCHEMA = "epoch int, loss double, accuracy double, seconds double"
-WEIGHTS_SCHEMA = "i int, j int, w double"
 
 
 @dataclass(frozen=True)
@@ -66,15 +64,32 @@ def export_design_table(
     return table
 
 
-def _step_path(out_dir: str, kind: str, step: int) -> str:
-    return f"{out_dir}/{kind}/{step:06d}"
+STEP_SCHEMA = "step int, loss double, accuracy double, seconds double, n_in int, n_out int, w array<double>"
 
 
-def _completed_steps(spark: SparkSession, out_dir: str) -> list[int]:
-    history = read_if_present(spark, f"{out_dir}/history/*", HISTORY_SCHEMA)
-    if history is None:
-        return []
-    return sorted(r["step"] for r in history.select("step").collect())
+def _step_path(out_dir: str, step: int) -> str:
+    return f"{out_dir}/steps/{step:06d}"
+
+
+def _steps(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    return read_if_present(spark, f"{out_dir}/steps/*", STEP_SCHEMA)
+
+
+def _record_step(spark: SparkSession, out_dir: str, step: int, loss: float, accuracy: float, seconds: float, w: np.ndarray) -> None:
+    """Write one completed step as a single row: its metrics and the weights after its update."""
+    n_in, n_out = w.shape
+    row = pa.table(
+        {
+            "step": pa.array([step], pa.int32()),
+            "loss": [float(loss)],
+            "accuracy": [float(accuracy)],
+            "seconds": [float(seconds)],
+            "n_in": pa.array([n_in], pa.int32()),
+            "n_out": pa.array([n_out], pa.int32()),
+            "w": pa.array([w.ravel()], pa.list_(pa.float64())),
+        }
+    )
+    spark.createDataFrame(row).coalesce(1).write.mode("overwrite").parquet(_step_path(out_dir, step))
 
 
 def fit_full_batch(
@@ -90,20 +105,24 @@ def fit_full_batch(
 
     Each step: a = sigmoid(x W); loss and accuracy are means over batches of
     the batch cell means, taken before the update; W <- W - lr * (1/B) *
-    sum of x^T delta. Weights and history are written after every step, so a
-    run restarted with the same ``out_dir`` continues after its last
-    completed step and never repeats one. ``max_new_steps`` stops a run early.
+    sum of x^T delta. Every completed step is written at once as one row of
+    metrics and weights, so a run restarted with the same ``out_dir``
+    continues after its last completed step and never repeats one.
+    ``max_new_steps`` stops a run early. The history and the final (i, j, w)
+    weights are written as tables when the run ends.
     """
     n_in, n_out = weights.shape
     stats = design.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("batch_id").alias("b")).collect()[0]
     if stats["n"] == 0:
         raise ValueError("the training split has no nodes")
     num_batches = stats["b"]
-    done = _completed_steps(spark, out_dir)
-    start = (done[-1] + 1) if done else 0
-    if done:
-        prior = spark.read.schema(WEIGHTS_SCHEMA).parquet(_step_path(out_dir, "weights", done[-1])).collect()
-        weights = M.weights_from_frame(prior, n_in, n_out)
+    done = _steps(spark, out_dir)
+    start = 0
+    if done is not None:
+        last = done.orderBy(F.col("step").desc()).limit(1).collect()
+        if last:
+            start = last[0]["step"] + 1
+            weights = np.array(last[0]["w"]).reshape(last[0]["n_in"], last[0]["n_out"])
     end = steps if max_new_steps is None else min(steps, start + max_new_steps)
     rows = design.select("x", "labels", (1.0 / F.col("batch_n")).alias("rw")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -114,16 +133,14 @@ def fit_full_batch(
             loss = extra[M.LOSS_CELL] / (n_out * num_batches)
             accuracy = extra[M.ACCURACY_CELL] / (n_out * num_batches)
             weights = weights - lr * grad / num_batches
-            seconds = time.perf_counter() - t0
-            M.weights_frame(spark, weights).write.mode("overwrite").parquet(_step_path(out_dir, "weights", step))
-            spark.createDataFrame([(step, float(loss), float(accuracy), seconds)], HISTORY_SCHEMA).coalesce(1).write.mode(
-                "overwrite"
-            ).parquet(_step_path(out_dir, "history", step))
+            _record_step(spark, out_dir, step, loss, accuracy, time.perf_counter() - t0, weights)
     finally:
         rows.unpersist()
-    last = max(end, start) - 1
-    history = spark.read.schema(HISTORY_SCHEMA).parquet(f"{out_dir}/history/*")
-    final = spark.read.schema(WEIGHTS_SCHEMA).parquet(_step_path(out_dir, "weights", last)) if last >= 0 else M.weights_frame(spark, weights)
+    history = write_table(
+        spark.read.schema(STEP_SCHEMA).parquet(f"{out_dir}/steps/*").select("step", "loss", "accuracy", "seconds").coalesce(1),
+        f"{out_dir}/history",
+    )
+    final = write_table(M.weights_frame(spark, weights), f"{out_dir}/weights")
     return TrainResult(out_dir, history, final, weights)
 
 
