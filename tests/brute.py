@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 
-from nodelearn.plans import reference_sql as S
+from nodelearn.plans import sql_statements as S
 from nodelearn.settings import start_weights
 from tests.helpers import duck
 

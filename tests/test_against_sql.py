@@ -9,7 +9,7 @@ import pytest
 from nodelearn.plans import graph_reports as G
 from nodelearn.plans import model_jobs as J
 from nodelearn.plans import preparation as P
-from nodelearn.plans import reference_sql as S
+from nodelearn.plans import sql_statements as S
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
