@@ -10,6 +10,7 @@ from nodelearn.operators import batching as Bt
 from nodelearn.operators import model as M
 from nodelearn.plans import training as T
 from nodelearn.plans.graph import SplitGraph
+from nodelearn.sources.tables import load_inputs
 from nodelearn.settings import (
     INPUT_WIDTH,
     NUM_LABELS,
@@ -207,9 +208,14 @@ def cell_metrics(scored: DataFrame, keys: list[str], floored: bool = False) -> D
     )
 
 
+def _reuse_nodes(spark: SparkSession, data_dir: str, result: T.TrainResult) -> SplitGraph:
+    """The graph of ``data_dir`` built on the node table a training run already wrote."""
+    return SplitGraph(load_inputs(spark, data_dir), {"nodes": spark.read.parquet(f"{result.out_dir}/nodes")})
+
+
 def _trained(spark: SparkSession, data_dir: str) -> tuple[SplitGraph, np.ndarray]:
     result = T.train_full_batch(spark, data_dir)
-    return _graph(spark, data_dir), result.final
+    return _reuse_nodes(spark, data_dir, result), result.final
 
 
 def heldout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +262,7 @@ def per_label_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def heldout_after_random_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation loss and accuracy of the model trained from seeded random weights."""
     result = T.train_full_batch(spark, data_dir, weights=init_weights(RANDOM_SEED))
-    return cell_metrics(split_scores(_graph(spark, data_dir), result.final, ("val",)), ["split"])
+    return cell_metrics(split_scores(_reuse_nodes(spark, data_dir, result), result.final, ("val",)), ["split"])
 
 
 def sage_layer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,8 +273,9 @@ def sage_layer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heldout_by_graph_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per validation and test graph: nodes, floored-log loss and accuracy of the graph-by-graph model."""
-    w = T.train_by_graph(spark, data_dir).final
-    graph = _graph(spark, data_dir)
+    result = T.train_by_graph(spark, data_dir)
+    w = result.final
+    graph = _reuse_nodes(spark, data_dir, result)
     parts = [
         M.score(graph.single_bias_design(s, same_graph=True).withColumn("split", F.lit(s)), w, keep=("split", "graph_id", "labels"))
         for s in ("val", "test")
