@@ -112,7 +112,8 @@ def test_heldout_features_never_reach_training(spark, sf01):
     altered = GraphInputs(base.graph_nodes, base.graph_links, base.class_map, base.id_map, changed)
     a = {r["node_id"]: r["x"] for r in SplitGraph(base).design().collect()}
     b = {r["node_id"]: r["x"] for r in SplitGraph(altered).design().collect()}
-    assert a.keys() == b.keys() and all(a[k] == b[k] for k in a)
+    # Neighbour means are sums in shuffle order, so equal up to the last bit.
+    assert a.keys() == b.keys() and all(np.allclose(a[k], b[k], rtol=1e-12, atol=1e-15) for k in a)
 
 
 def test_batches_bounded_and_no_overflow(spark):
