@@ -234,7 +234,7 @@ def fit_by_graph(
     epochs: int = 10,
     lr: float = 20.0,
     loss: str = "floored",
-    max_chunk_rows: int = 200_000,
+    max_chunk_rows: int = 100_000,
 ) -> TrainResult:
     """One update per graph in ascending graph_id order, ``epochs`` times.
 
@@ -293,7 +293,7 @@ def train_by_graph(
     epochs: int = 10,
     lr: float = 20.0,
     out_dir: str | None = None,
-    max_chunk_rows: int = 200_000,
+    max_chunk_rows: int = 100_000,
 ) -> TrainResult:
     """Load the raw inputs, build the per-graph design table and train graph by graph."""
     out_dir = out_dir or new_output_dir(spark, "by-graph")

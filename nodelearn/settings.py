@@ -54,3 +54,23 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work folder for one run of one job."""
     return f"{work_dir(spark)}/nodelearn/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Session settings these jobs are designed for on a cluster. Apply them when
+# building the session; each is a standard Spark setting.
+CLUSTER_CONF = {
+    # Re-plan at runtime: coalesce small shuffle partitions, split skewed join
+    # partitions (hot link targets), and broadcast only below the measured size.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Rows per Arrow batch sent to the NumPy kernels: 223 doubles a row, so
+    # about 18 MB per batch.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    # Streaming state (distinct pairs, per-key aggregates) kept off-heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.session.timeZone": "UTC",
+}
