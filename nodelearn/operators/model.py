@@ -249,3 +249,27 @@ def grouped_cell_metrics(scored: DataFrame, by: str | None = None, floored: bool
     )
     cells = per_row.groupBy(*keys).agg((F.sum("_l") / F.sum("_k")).alias("loss"), (F.sum("_c") / F.sum("_k")).alias("accuracy"))
     return cells.agg(F.avg("loss").alias("loss"), F.avg("accuracy").alias("accuracy")) if by else cells
+
+
+def cooccurrence_partials(df: DataFrame, width: int, group_col: str = "split", y_col: str = "labels") -> DataFrame:
+    """Per partition and group, partial counts of Yᵀ Y: (group, cell = a * width + b, n)."""
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        acc: dict = {}
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            y = (to_matrix(b.column(y_col), width) == 1.0).astype(np.float64)
+            keys = b.column(group_col).to_pylist()
+            for k in set(keys):
+                sel = np.array([x == k for x in keys])
+                part = y[sel].T @ y[sel]
+                acc[k] = acc[k] + part if k in acc else part
+        for k, counts in acc.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k] * counts.size), pa.array(np.arange(counts.size, dtype=np.int32)), pa.array(counts.ravel().round().astype(np.int64))],
+                names=[group_col, "cell", "n"],
+            )
+
+    schema = f"{group_col} {df.schema[group_col].dataType.simpleString()}, cell int, n bigint"
+    return df.select(group_col, y_col).mapInArrow(kernel, schema)

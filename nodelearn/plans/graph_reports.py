@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nodelearn.operators import links as L
 from nodelearn.operators import neighbors as N
+from nodelearn.operators.model import cooccurrence_partials
 from nodelearn.operators.nodes import append_bias
 from nodelearn.plans.graph import SplitGraph
 from nodelearn.plans.io import write_table
@@ -248,3 +249,40 @@ def distinct_in_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFram
     return links.groupBy(F.col("target").alias("node_id")).agg(
         F.approx_count_distinct("source", SKETCH_RSD).cast("bigint").alias("est")
     )
+
+
+def split_degree_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split and member node: distinct in- and out-degree inside the split's induced graph, zeros included."""
+    g = _graph(spark, data_dir)
+    ends = g.edges.select(
+        "split",
+        F.inline(
+            F.array(
+                F.struct(F.col("target").alias("node_id"), F.lit(1).alias("i"), F.lit(0).alias("o")),
+                F.struct(F.col("source").alias("node_id"), F.lit(0).alias("i"), F.lit(1).alias("o")),
+            )
+        ),
+    )
+    degrees = ends.groupBy("split", "node_id").agg(F.sum("i").alias("in_degree"), F.sum("o").alias("out_degree"))
+    return g.members.select("split", "node_id").join(degrees, ["split", "node_id"], "left").select(
+        "split",
+        "node_id",
+        F.coalesce(F.col("in_degree"), F.lit(0)).cast("bigint").alias("in_degree"),
+        F.coalesce(F.col("out_degree"), F.lit(0)).cast("bigint").alias("out_degree"),
+    )
+
+
+def label_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split and label pair (a <= b): nodes positive for both labels.
+
+    Each partition adds Y^T Y over its rows with NumPy and emits one partial
+    count per cell; Spark sums the partials, so no row is exploded into
+    label pairs.
+    """
+    m = _graph(spark, data_dir).members.select("split", "labels")
+    sums = cooccurrence_partials(m, NUM_LABELS).groupBy("split", "cell").agg(F.sum("n").alias("nodes"))
+    a = (F.col("cell") / NUM_LABELS).cast("int")
+    b = (F.col("cell") % NUM_LABELS).cast("int")
+    return sums.select("split", a.alias("label_a"), b.alias("label_b"), F.col("nodes").cast("bigint")).where(
+        F.col("label_a") <= F.col("label_b")
+    )

@@ -345,3 +345,23 @@ b AS (SELECT node_id, ((node_id % 4) + 4) % 4 AS bucket FROM members WHERE split
 r AS (SELECT bucket, row_number() OVER (PARTITION BY bucket ORDER BY node_id) AS rn FROM b)
 SELECT (((rn - 1) // 512) * 4 + bucket)::BIGINT AS batch_id, count(*) AS n FROM r GROUP BY 1
 """
+
+SPLIT_DEGREE_TABLE_SQL = "WITH " + BASE_CTES + """,
+ins AS (SELECT split, target AS node_id, count(*) AS d FROM edges GROUP BY 1, 2),
+outs AS (SELECT split, source AS node_id, count(*) AS d FROM edges GROUP BY 1, 2)
+SELECT m.split, m.node_id, coalesce(i.d, 0)::BIGINT AS in_degree, coalesce(o.d, 0)::BIGINT AS out_degree
+FROM members m LEFT JOIN ins i USING (split, node_id) LEFT JOIN outs o USING (split, node_id)
+"""
+
+LABEL_COOCCURRENCE_SQL = "WITH " + BASE_CTES + """,
+cells AS (SELECT m.split, m.node_id, r.i, n.labels[r.i + 1] AS y FROM members m JOIN nodes n USING (node_id), range(121) r(i)),
+pos AS (SELECT split, node_id, i FROM cells WHERE y = 1),
+per_split AS (SELECT DISTINCT split FROM members),
+label_pairs AS (SELECT s.split, a.i AS label_a, b.i AS label_b FROM per_split s, range(121) a(i), range(121) b(i) WHERE a.i <= b.i),
+hits AS (
+  SELECT x.split, x.i AS label_a, y.i AS label_b, count(*) AS nodes
+  FROM pos x JOIN pos y ON x.split = y.split AND x.node_id = y.node_id AND x.i <= y.i GROUP BY 1, 2, 3
+)
+SELECT p.split, p.label_a::INTEGER AS label_a, p.label_b::INTEGER AS label_b, coalesce(h.nodes, 0)::BIGINT AS nodes
+FROM label_pairs p LEFT JOIN hits h USING (split, label_a, label_b)
+"""

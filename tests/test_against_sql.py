@@ -47,6 +47,8 @@ CASES = [
     (P.quarantine_report, S.QUARANTINE_REPORT_SQL, ["source_table", "reason"]),
     (J.assign_batches, S.ASSIGN_BATCHES_SQL, ["node_id"]),
     (J.batch_sizes, S.BATCH_SIZES_SQL, ["batch_id"]),
+    (G.split_degree_table, S.SPLIT_DEGREE_TABLE_SQL, ["split", "node_id"]),
+    (G.label_cooccurrence, S.LABEL_COOCCURRENCE_SQL, ["split", "label_a", "label_b"]),
 ]
 
 
