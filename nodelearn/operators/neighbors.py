@@ -69,9 +69,14 @@ def split_neighbors(members: DataFrame, edges: DataFrame, nodes: DataFrame, feat
 
 def design_rows(members: DataFrame, neighbors: DataFrame, split: str = "train") -> DataFrame:
     """Model inputs of one split: x = own bias-extended features ++ neighbour mean, with labels."""
-    own = append_bias(members.where(F.col("split") == split)).select("split", "node_id", "f", "labels")
+    return split_design_rows(members, neighbors, (split,)).drop("split")
+
+
+def split_design_rows(members: DataFrame, neighbors: DataFrame, splits: tuple[str, ...]) -> DataFrame:
+    """Model inputs of several splits in one plan: split, node_id, x and labels, each split through its own edges."""
+    own = append_bias(members.where(F.col("split").isin(*splits))).select("split", "node_id", "f", "labels")
     return own.join(neighbors, ["split", "node_id"]).select(
-        "node_id", F.concat("f", "m").alias("x"), "labels"
+        "split", "node_id", F.concat("f", "m").alias("x"), "labels"
     )
 
 

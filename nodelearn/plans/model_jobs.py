@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from nodelearn.operators import batching as Bt
 from nodelearn.operators import model as M
+from nodelearn.operators import neighbors as N
 from nodelearn.plans import training as T
 from nodelearn.plans.graph import SplitGraph
 from nodelearn.sources.tables import load_inputs
@@ -182,14 +183,8 @@ def train_by_graph_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_scores(graph: SplitGraph, weights: np.ndarray, splits=("train", "val", "test")) -> DataFrame:
     """split, node_id, labels and a for every node of the given splits, each through its own edges."""
-    parts = [
-        M.score(graph.design(s).withColumn("split", F.lit(s)), weights, keep=("split", "node_id", "labels"))
-        for s in splits
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    design = N.split_design_rows(graph.members, graph.neighbors, tuple(splits))
+    return M.score(design, weights, keep=("split", "node_id", "labels"))
 
 
 def cell_metrics(scored: DataFrame, keys: list[str], floored: bool = False) -> DataFrame:
