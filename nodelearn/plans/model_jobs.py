@@ -13,7 +13,6 @@ from nodelearn.plans import training as T
 from nodelearn.plans.graph import SplitGraph
 from nodelearn.sources.tables import load_inputs
 from nodelearn.settings import (
-    INPUT_WIDTH,
     NUM_LABELS,
     SINGLE_BIAS_WIDTH,
     init_weights,

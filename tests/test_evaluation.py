@@ -10,7 +10,6 @@ from nodelearn.operators import batching as Bt
 from nodelearn.operators import links as L
 from nodelearn.operators import model as M
 from nodelearn.plans import model_jobs as J
-from nodelearn.plans import training as T
 from nodelearn.plans.graph import SplitGraph
 from nodelearn.settings import SINGLE_BIAS_WIDTH, start_weights
 from nodelearn.sources.tables import GraphInputs, load_inputs

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
-import pytest
 from pyspark.sql import functions as F
 
 from nodelearn.operators import links as L
