@@ -260,9 +260,9 @@ def cooccurrence_partials(df: DataFrame, width: int, group_col: str = "split", y
             if b.num_rows == 0:
                 continue
             y = (to_matrix(b.column(y_col), width) == 1.0).astype(np.float64)
-            keys = b.column(group_col).to_pylist()
-            for k in set(keys):
-                sel = np.array([x == k for x in keys])
+            keys = np.asarray(b.column(group_col).to_pylist(), dtype=object)
+            for k in set(keys.tolist()):
+                sel = keys == k
                 part = y[sel].T @ y[sel]
                 acc[k] = acc[k] + part if k in acc else part
         for k, counts in acc.items():
