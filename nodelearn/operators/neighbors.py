@@ -75,9 +75,14 @@ def design_rows(members: DataFrame, neighbors: DataFrame, split: str = "train")
 def split_design_rows(members: DataFrame, neighbors: DataFrame, splits: tuple[str, ...]) -> DataFrame:
     """Model inputs of several splits in one plan: split, node_id, x and labels, each split through its own edges."""
     own = append_bias(members.where(F.col("split").isin(*splits))).select("split", "node_id", "f", "labels")
-    return own.join(neighbors, ["split", "node_id"]).select(
-        "split", "node_id", F.concat("f", "m").alias("x"), "labels"
-    )
+    nb = neighbors.where(F.col("split").isin(*splits))
+    if len(splits) == 1:
+        # One split: both sides hold only it, so node_id alone is the key and
+        # a node table bucketed by node_id is joined without shuffling it.
+        joined = own.join(nb.drop("split"), "node_id")
+    else:
+        joined = own.join(nb, ["split", "node_id"])
+    return joined.select("split", "node_id", F.concat("f", "m").alias("x"), "labels")
 
 
 def undirected_neighbors(

@@ -44,11 +44,12 @@ class SplitGraph:
         """Write the assembled nodes once to ``path`` and build every later table from that copy.
 
         The raw label, id and feature inputs are then parsed once, however
-        many tables are derived from the nodes.
+        many tables are derived from the nodes. The copy is bucketed by
+        node_id, so joins of edges to node vectors shuffle only the edges.
         """
-        from nodelearn.plans.io import write_table
+        from nodelearn.plans.io import write_bucketed_table
 
-        written = write_table(self.tables.nodes, path)
+        written = write_bucketed_table(self.tables.nodes, path, "node_id")
         return SplitGraph(self.inputs, {"nodes": written})
 
     @cached_property
