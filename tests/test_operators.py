@@ -46,6 +46,7 @@ def test_mean_of_group_means(spark):
 
 
 def test_single_file_maps_are_read_in_pieces(spark, tmp_path):
+    # A made-up label map with one key that is not an id.
     labels = {str(i): [i % 2, 1 - i % 2, 0] for i in range(200)}
     labels["n/a"] = [1, 1, 1]
     (tmp_path / "class_map.json").write_text(json.dumps(labels))

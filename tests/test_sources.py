@@ -22,6 +22,7 @@ def _vec(ones=(0,), width=K):
 
 
 def test_class_map_layouts_keys_and_conflicts(spark):
+    # Entries below, malformed ones included, are made up for the test.
     v = _vec((0, 5))
     spaced = json.dumps(v)
     compact = json.dumps(v, separators=(",", ":"))
@@ -47,12 +48,14 @@ def test_class_map_layouts_keys_and_conflicts(spark):
 
 
 def test_id_map_duplicate_keys(spark):
+    # Made-up entries: two spellings of one id, one with a disagreeing row, one bad key.
     rows = [("7", 1), ("07", 1), ("8", 2), ("08", 3), ("x", 4), ("9", 5)]
     got = {r["node_id"]: r["row_idx"] for r in V.load_id_map(spark.createDataFrame(rows, ID_MAP_SCHEMA)).rows.collect()}
     assert got == {7: 1, 9: 5}
 
 
 def test_feature_text_full_precision_and_rejections(spark):
+    # Lines below, deliberately broken ones included, are made up for the test.
     good = [-0.57, 12.34, 1e-05, 2.5e-07] + [0.0] * 46
     body = ",".join(repr(x) for x in good)
     lines = [
