@@ -9,7 +9,7 @@ value, so the latest row is the whole answer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -25,10 +25,9 @@ def read_latest(spark: SparkSession, table_path: str, keys: list[str], schema: s
         versions = spark.read.parquet(table_path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
     names = [f.split()[0] for f in schema.split(",")]
-    return (
-        versions.withColumn("_r", F.row_number().over(latest))
-        .where(F.col("_r") == 1)
-        .select(*names)
-    )
+    values = [n for n in names if n not in keys]
+    # max_by is an ordinary aggregate, so versions of a key combine map-side
+    # instead of being sorted together.
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+    return latest.select(*[F.col(k) for k in keys], *[F.col("_v." + v).alias(v) for v in values]).select(*names)
