@@ -123,17 +123,14 @@ def graph_quality_report(graph_nodes: DataFrame, links: DataFrame) -> DataFrame:
     rows = links.agg(F.count(F.lit(1)).alias("n"))
     null_target = links.agg(F.count_if(F.col("target").isNull()).alias("n"))
     distinct_rows = links.select("source", "target", "recorded_at").distinct().agg(F.count(F.lit(1)).alias("n"))
-    ids = graph_nodes.select("node_id").distinct()
     pairs = distinct_pairs(links)
-    flagged = (
-        pairs.join(ids.select(F.col("node_id").alias("source"), F.lit(True).alias("src_ok")), "source", "left")
-        .join(ids.select(F.col("node_id").alias("target"), F.lit(True).alias("dst_ok")), "target", "left")
-        .join(reverse_links(pairs).withColumn("recip", F.lit(True)), ["source", "target"], "left")
+    flagged = with_dangling_flag(pairs, dangling_ids(links, graph_nodes)).join(
+        reverse_links(pairs).withColumn("recip", F.lit(True)), ["source", "target"], "left"
     )
     pair_counts = flagged.agg(
         F.count(F.lit(1)).alias("distinct_pairs"),
         F.count_if(F.col("source") == F.col("target")).alias("self_loops"),
-        F.count_if(F.col("src_ok").isNull() | F.col("dst_ok").isNull()).alias("dangling_pairs"),
+        F.count_if(F.col("dangling")).alias("dangling_pairs"),
         F.count_if(F.col("recip").isNotNull()).alias("reciprocal_pairs"),
     )
     top = (
@@ -241,3 +238,31 @@ def split_graph(nodes: DataFrame, links: DataFrame, predicate) -> Graph:
         .join(ids.withColumnRenamed("node_id", "target"), "target", "left_semi")
     )
     return Graph(chosen, edges)
+
+
+def dangling_ids(links: DataFrame, graph_nodes: DataFrame) -> DataFrame:
+    """Ids used as a link end (non-null) that no node record lists.
+
+    Link ends are de-duplicated with map-side aggregation before the
+    anti-join, so the link table itself is never shuffled here.
+    """
+    ends = links.select(F.col("source").alias("node_id")).unionByName(
+        links.where(F.col("target").isNotNull()).select(F.col("target").alias("node_id"))
+    )
+    return ends.distinct().join(graph_nodes.select("node_id"), "node_id", "left_anti")
+
+
+def with_dangling_flag(df: DataFrame, dangling: DataFrame, out: str = "dangling") -> DataFrame:
+    """Add ``out``: whether the row's source or target is a dangling id.
+
+    ``dangling`` is usually tiny next to the links; adaptive execution
+    broadcasts it once its measured size is under the threshold, and
+    otherwise shuffles as for any join.
+    """
+    d = dangling.select("node_id")
+    return (
+        df.join(d.select(F.col("node_id").alias("source"), F.lit(True).alias("_ds")), "source", "left")
+        .join(d.select(F.col("node_id").alias("target"), F.lit(True).alias("_dt")), "target", "left")
+        .withColumn(out, F.col("_ds").isNotNull() | F.col("_dt").isNotNull())
+        .drop("_ds", "_dt")
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nodelearn.functions.parsing import all_finite, node_id_from_key
 from nodelearn.operators import nodes as V
+from nodelearn.operators.links import dangling_ids, with_dangling_flag
 from nodelearn.plans.graph import SplitGraph
 from nodelearn.plans.io import write_table
 from nodelearn.settings import NUM_FEATURES, new_output_dir
@@ -98,19 +99,13 @@ def _id_map_reasons(graph: SplitGraph) -> DataFrame:
 
 def _link_reasons(graph: SplitGraph) -> DataFrame:
     """source, target and reason of every rejected raw link row: null_target, then dangling."""
-    ids = graph.inputs.graph_nodes.select("node_id").distinct()
-    return (
-        graph.inputs.graph_links.join(ids.select(F.col("node_id").alias("source"), F.lit(True).alias("s_ok")), "source", "left")
-        .join(ids.select(F.col("node_id").alias("target"), F.lit(True).alias("t_ok")), "target", "left")
-        .select(
-            "source",
-            "target",
-            F.when(F.col("target").isNull(), "null_target")
-            .when(F.col("s_ok").isNull() | F.col("t_ok").isNull(), "dangling")
-            .alias("reason"),
-        )
-        .where(F.col("reason").isNotNull())
-    )
+    links = graph.inputs.graph_links
+    flagged = with_dangling_flag(links, dangling_ids(links, graph.inputs.graph_nodes))
+    return flagged.select(
+        "source",
+        "target",
+        F.when(F.col("target").isNull(), "null_target").when(F.col("dangling"), "dangling").alias("reason"),
+    ).where(F.col("reason").isNotNull())
 
 
 def quarantine_rows(graph: SplitGraph) -> DataFrame:
