@@ -259,7 +259,8 @@ def with_dangling_flag(df: DataFrame, dangling: DataFrame, out: str = "dangling"
     broadcasts it once its measured size is under the threshold, and
     otherwise shuffles as for any join.
     """
-    d = dangling.select("node_id")
+    # Computed once and stored, since both ends are looked up in it.
+    d = dangling.select("node_id").checkpoint(eager=True)
     return (
         df.join(d.select(F.col("node_id").alias("source"), F.lit(True).alias("_ds")), "source", "left")
         .join(d.select(F.col("node_id").alias("target"), F.lit(True).alias("_dt")), "target", "left")
