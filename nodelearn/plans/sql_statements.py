@@ -365,3 +365,30 @@ hits AS (
 SELECT p.split, p.label_a::INTEGER AS label_a, p.label_b::INTEGER AS label_b, coalesce(h.nodes, 0)::BIGINT AS nodes
 FROM label_pairs p LEFT JOIN hits h USING (split, label_a, label_b)
 """
+
+# Training inputs with their batches: ascending node ids cut into chunks of 512.
+EXPORT_DESIGN_TABLE_SQL = "WITH " + BASE_CTES + NEIGHBOR_CTES + """,
+design AS (
+  SELECT n.node_id, list_concat(list_append(n.features, 1.0), a.m) AS x, n.labels
+  FROM nodes n JOIN att a ON a.node_id = n.node_id AND a.split = 'train'
+),
+ranked AS (SELECT *, (row_number() OVER (ORDER BY node_id) - 1) // 512 AS b FROM design)
+SELECT node_id, x, labels, b::BIGINT AS batch_id, (count(*) OVER (PARTITION BY b))::INTEGER AS batch_n FROM ranked
+"""
+
+# z = x W0 and a = sigmoid(z), with W0[i][j] = (((31i + 17j) mod 101) / 101 - 0.5) / sqrt(102)
+# and its last row zero.
+FORWARD_SCORES_SQL = "WITH " + BASE_CTES + NEIGHBOR_CTES + """,
+design AS (
+  SELECT n.node_id, list_concat(list_append(n.features, 1.0), a.m) AS x
+  FROM nodes n JOIN att a ON a.node_id = n.node_id AND a.split = 'train'
+),
+xc AS (SELECT d.node_id, r.i, d.x[r.i + 1] AS v FROM design d, range(102) r(i)),
+w AS (
+  SELECT i.i, j.j,
+         CASE WHEN i.i = 101 THEN 0.0 ELSE (((31 * i.i + 17 * j.j) % 101) / 101.0 - 0.5) / sqrt(102) END AS w
+  FROM range(102) i(i), range(121) j(j)
+),
+zc AS (SELECT xc.node_id, w.j, sum(xc.v * w.w) AS z FROM xc JOIN w ON w.i = xc.i GROUP BY xc.node_id, w.j)
+SELECT node_id, list(z ORDER BY j) AS z, list(1.0 / (1.0 + exp(-z)) ORDER BY j) AS a FROM zc GROUP BY node_id
+"""

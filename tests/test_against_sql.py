@@ -49,6 +49,8 @@ CASES = [
     (J.batch_sizes, S.BATCH_SIZES_SQL, ["batch_id"]),
     (G.split_degree_table, S.SPLIT_DEGREE_TABLE_SQL, ["split", "node_id"]),
     (G.label_cooccurrence, S.LABEL_COOCCURRENCE_SQL, ["split", "label_a", "label_b"]),
+    (J.export_design_table, S.EXPORT_DESIGN_TABLE_SQL, ["node_id"]),
+    (J.forward_scores, S.FORWARD_SCORES_SQL, ["node_id"]),
 ]
 
 
