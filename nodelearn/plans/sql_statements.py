@@ -392,3 +392,14 @@ w AS (
 zc AS (SELECT xc.node_id, w.j, sum(xc.v * w.w) AS z FROM xc JOIN w ON w.i = xc.i GROUP BY xc.node_id, w.j)
 SELECT node_id, list(z ORDER BY j) AS z, list(1.0 / (1.0 + exp(-z)) ORDER BY j) AS a FROM zc GROUP BY node_id
 """
+
+PACK_BATCHES_SQL = "WITH " + BASE_CTES + NEIGHBOR_CTES + """,
+design AS (
+  SELECT n.node_id, list_concat(list_append(n.features, 1.0), a.m) AS x, n.labels
+  FROM nodes n JOIN att a ON a.node_id = n.node_id AND a.split = 'train'
+),
+ranked AS (SELECT *, (row_number() OVER (ORDER BY node_id) - 1) // 512 AS b FROM design)
+SELECT b::BIGINT AS batch_id, count(*) AS n, list(node_id ORDER BY node_id) AS node_ids,
+       list(x ORDER BY node_id) AS xs, list(labels ORDER BY node_id) AS ys
+FROM ranked GROUP BY b
+"""

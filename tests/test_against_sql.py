@@ -51,6 +51,7 @@ CASES = [
     (G.label_cooccurrence, S.LABEL_COOCCURRENCE_SQL, ["split", "label_a", "label_b"]),
     (J.export_design_table, S.EXPORT_DESIGN_TABLE_SQL, ["node_id"]),
     (J.forward_scores, S.FORWARD_SCORES_SQL, ["node_id"]),
+    (J.pack_batches, S.PACK_BATCHES_SQL, ["batch_id"]),
 ]
 
 
