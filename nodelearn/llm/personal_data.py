@@ -8,11 +8,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nodelearn.llm.spans import SPAN_LIST, count_of, describe
-from nodelearn.llm.storage import stored, table
+from nodelearn.llm.spans import SPAN_LIST
+from nodelearn.llm.storage import stored
 from nodelearn.llm.words import ALPHANUMERIC, hash_words, mix
 
 KINDS = ("email", "ip", "card", "phone")

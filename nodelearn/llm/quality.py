@@ -8,15 +8,14 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nodelearn.llm.storage import table
 from nodelearn.llm.words import VISIBLE, hash_words
 
 PASSAGE_BYTES = 512
 # Most labelled documents that a classifier is fitted on, half of them of each label if there are enough.
-TRAINING_DOCUMENTS = 4000
+TRAINING_DOCUMENTS = 3000
 GOOD = 0.7
 
 # Kinds of characters; a passage is described by how often each kind follows each other.
@@ -84,7 +83,7 @@ class PassageClassifier:
         return self._forward((features - self.mean) / self.scale, count)["score"] if len(count) else np.zeros(0)
 
     @classmethod
-    def fit(cls, features: np.ndarray, count: np.ndarray, labels: np.ndarray, steps: int = 250, width: int = 24, rate: float = 0.01) -> PassageClassifier:
+    def fit(cls, features: np.ndarray, count: np.ndarray, labels: np.ndarray, steps: int = 200, width: int = 16, rate: float = 0.02) -> PassageClassifier:
         """Fit by Adam on all documents at once, both labels weighing the same."""
         random = np.random.default_rng(5)
         model = cls(features.mean(axis=0), features.std(axis=0) + 0.01)
@@ -92,18 +91,19 @@ class PassageClassifier:
         near = lambda *shape: random.normal(0, shape[0] ** -0.5, shape).astype(np.float32)
         w = model.weights = {k: near(x.shape[1], width) for k in ("attend", "gate", "encode")} | {"mix": near(width), "out": near(width), "bias": np.zeros(1, np.float32)}
         first_moment, second_moment = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-        weight = np.where(labels == 1, 0.5 / max((labels == 1).sum(), 1), 0.5 / max((labels == 0).sum(), 1))
+        weight = np.where(labels == 1, 0.5 / max((labels == 1).sum(), 1), 0.5 / max((labels == 0).sum(), 1)).astype(np.float32)
         for step in range(1, steps + 1):
             f = model._forward(x, count)
-            error = (f["score"] - labels) * weight
+            error = (f["score"] - labels.astype(np.float32)) * weight
             back = (error[:, None] * w["out"])[f["owner"]]
             gain = f["share"] * (f["code"] * back).sum(axis=1)
-            slope = (gain - f["share"] * np.add.reduceat(gain, f["first"])[f["owner"]])[:, None] * w["mix"]
+            gain -= f["share"] * np.add.reduceat(gain, f["first"])[f["owner"]]
+            slope = gain[:, None] * w["mix"]
             grad = {
                 "attend": x.T @ (slope * f["gate"] * (1 - f["tanh"] ** 2)),
                 "gate": x.T @ (slope * f["tanh"] * f["gate"] * (1 - f["gate"])),
                 "encode": x.T @ (f["share"][:, None] * back * (1 - f["code"] ** 2)),
-                "mix": (f["tanh"] * f["gate"]).T @ (gain - f["share"] * np.add.reduceat(gain, f["first"])[f["owner"]]),
+                "mix": (f["tanh"] * f["gate"]).T @ gain,
                 "out": f["bag"].T @ error,
                 "bias": error.sum(keepdims=True),
             }
