@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 # Every character that any of the libraries treats as white space.
 SPACES = "\\x09-\\x0d\\x1c-\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 CACHE_WORDS = 400_000
+# Inside a piece, tokens never span a Latin letter and the stop after it, nor a line break and the visible characters around it.
+_ATOMS = re.compile(r"(?<=[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017f])(?=[.,])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 
 
 def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -34,11 +36,12 @@ class PieceSplitter:
 
     ``lead`` is put before every piece that followed a space. ``odd`` finds texts
     whose white space needs care; ``cut`` matches the safe places in those.
-    Texts that hold one of the strings ``whole`` stay in one piece.
+    Texts that hold one of the strings ``whole`` stay in one piece. ``lower`` is
+    for tokenizers that ignore case, which then see fewer distinct pieces.
     """
 
-    def __init__(self, lead: str, odd: str | None = None, cut: str = "(?= )", whole: list[str] | None = None):
-        self.lead, self.cut, self.whole = lead, re.compile(cut), whole or []
+    def __init__(self, lead: str, odd: str | None = None, cut: str = "(?= )", whole: list[str] | None = None, lower: bool = False):
+        self.lead, self.cut, self.whole, self.lower = lead, re.compile(cut), whole or [], lower
         self.odd = odd and re.sub(r"\\[xu]([0-9a-f]+)", r"\\x{\1}", odd)
 
     def __call__(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -54,11 +57,14 @@ class PieceSplitter:
         if self.odd:
             odd = np.asarray(pc.match_substring_regex(texts, self.odd)) & ~uncut
         special = uncut | odd
-        parts = pc.split_pattern(pc.if_else(pa.array(special), "", texts) if special.any() else texts, " ")
+        plain = pc.if_else(pa.array(special), "", texts) if special.any() else texts
+        parts = pc.split_pattern(plain, " ")
         first = np.asarray(parts.offsets)[:n] - parts.offsets[0].as_py()
         values = parts.flatten()
         codes = values.dictionary_encode()
         code, words = np.asarray(codes.indices).astype(np.int64), codes.dictionary.to_pylist()
+        if self.lower:
+            words = [w.lower() if w.isascii() else w for w in words]
         pieces = [self.lead + w for w in words] if self.lead else words
         if self.lead:
             code[first] = len(pieces) + np.arange(n)
@@ -83,12 +89,10 @@ class PieceEncoder:
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def _packed(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece as 16-bit integers."""
-        if len(self.recent) > CACHE_WORDS:
-            self.older, self.recent = self.recent, {}
+    def _learn(self, atoms: list[str]) -> None:
+        """Put the ids of all atoms into the recent cache."""
         recent, older, new = self.recent, self.older, []
-        for p in pieces:
+        for p in atoms:
             if p not in recent:
                 if p in older:
                     recent[p] = older[p]
@@ -103,7 +107,16 @@ class PieceEncoder:
             at = np.r_[0, 2 * np.cumsum(count)].tolist()
             for p, a, b in zip(part, at, at[1:]):
                 recent[p] = flat[a:b]
-        return [recent[p] for p in pieces]
+
+    def _packed(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece as 16-bit integers."""
+        if len(self.recent) > CACHE_WORDS:
+            self.older, self.recent = self.recent, {}
+        split = {i: atoms for i, p in enumerate(pieces) if not p[1:].isalpha() and len(atoms := _ATOMS.split(p)) > 1}
+        self._learn([p for i, p in enumerate(pieces) if i not in split])
+        self._learn([atom for atoms in split.values() for atom in atoms])
+        recent = self.recent
+        return [b"".join([recent[a] for a in split[i]]) if i in split else recent[p] for i, p in enumerate(pieces)]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts in order, and the number of ids of each text."""
@@ -136,4 +149,4 @@ def byte_level_encoder(path: str) -> PieceEncoder:
 def word_end_encoder(path: str) -> PieceEncoder:
     """Encoder of a BPE file that drops white space, so that every space ends a word."""
     tok, encode = _library(path)
-    return PieceEncoder(PieceSplitter("", whole=[t.content for t in tok.get_added_tokens_decoder().values()]), encode)
+    return PieceEncoder(PieceSplitter("", whole=[t.content for t in tok.get_added_tokens_decoder().values()], lower=True), encode)

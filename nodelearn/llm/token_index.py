@@ -168,8 +168,8 @@ def write_token_shards(
             return pa.RecordBatch.from_pydict({"file": [name], "part": [part], "number": [number], "tokens": [held]})
 
         for batch in batches:
-            for i in range(0, batch.num_rows, 1_000):
-                rows = batch.slice(i, 1_000)
+            for i in range(0, batch.num_rows, 2_000):
+                rows = batch.slice(i, 2_000)
                 flat, count = encoder(rows.column(1))
                 flat, count = np.insert(flat, np.cumsum(count), end_id), count + 1
                 full = (held + np.cumsum(count)) // shard_tokens
