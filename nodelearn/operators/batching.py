@@ -95,26 +95,3 @@ def pack_batches(design: DataFrame) -> DataFrame:
         F.col("_rows.x").alias("xs"),
         F.col("_rows.labels").alias("ys"),
     )
-
-
-def running_total(df: DataFrame, order_col: str, value_col: str, num_partitions: int | None = None) -> DataFrame:
-    """Add ``before``: the sum of ``value_col`` over rows with a smaller ``order_col``.
-
-    ``order_col`` must be unique. Rows are range-partitioned on it; a sum per
-    partition is shared as a table of one row per partition, and each
-    partition adds its own prefix in a window confined to that partition.
-    """
-    n = num_partitions or _partitions(df)
-    tagged = (
-        df.repartitionByRange(n, order_col).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    )
-    sums = tagged.groupBy("_pid").agg(F.sum(value_col).alias("_s"))
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition, so the broadcast is bounded by the partition count.
-    offsets = sums.select("_pid", F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_base"))
-    inside = Window.partitionBy("_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        tagged.join(F.broadcast(offsets), "_pid")
-        .withColumn("before", F.col("_base") + F.coalesce(F.sum(value_col).over(inside), F.lit(0)))
-        .drop("_pid", "_base")
-    )

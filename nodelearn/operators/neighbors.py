@@ -77,8 +77,7 @@ def split_design_rows(members: DataFrame, neighbors: DataFrame, splits: tuple[st
     own = append_bias(members.where(F.col("split").isin(*splits))).select("split", "node_id", "f", "labels")
     nb = neighbors.where(F.col("split").isin(*splits))
     if len(splits) == 1:
-        # One split: both sides hold only it, so node_id alone is the key and
-        # a node table bucketed by node_id is joined without shuffling it.
+        # One split: both sides hold only it, so node_id alone is the key.
         joined = own.join(nb.drop("split"), "node_id")
     else:
         joined = own.join(nb, ["split", "node_id"])

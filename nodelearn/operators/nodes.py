@@ -76,22 +76,42 @@ def load_class_map(class_map: DataFrame, width: int = NUM_LABELS) -> Checked:
 def load_id_map(id_map: DataFrame) -> Checked:
     """One matrix row number per node id.
 
-    Keys follow the label-map key rule. Two keys naming one id keep a single
+    Keys follow the label-map key rule; an entry without a row number is a
+    ``bad_value``. Two keys naming one id keep a single
     row when they agree on ``row_idx``; otherwise the id is quarantined as a
     ``conflict``.
     """
     keyed = id_map.select("node_key", "row_idx", node_id_from_key(F.col("node_key")).alias("node_id"))
-    valid = keyed.where(F.col("node_id").isNotNull())
+    valid = keyed.where(F.col("node_id").isNotNull() & F.col("row_idx").isNotNull())
     per_id = valid.groupBy("node_id").agg(F.min("row_idx").alias("lo"), F.max("row_idx").alias("hi"))
     rows = per_id.where(F.col("lo") == F.col("hi")).select("node_id", F.col("lo").alias("row_idx"))
     conflicting = per_id.where(F.col("lo") != F.col("hi")).select("node_id")
-    bad_keys = keyed.where(F.col("node_id").isNull()).select(
-        "node_key", "row_idx", F.lit("bad_key").alias("reason")
+    bad = keyed.where(F.col("node_id").isNull() | F.col("row_idx").isNull()).select(
+        "node_key", "row_idx", F.when(F.col("node_id").isNull(), "bad_key").otherwise("bad_value").alias("reason")
     )
     conflicts = valid.join(conflicting, "node_id", "left_semi").select(
         "node_key", "row_idx", F.lit("conflict").alias("reason")
     )
-    return Checked(rows, bad_keys.unionByName(conflicts))
+    return Checked(rows, bad.unionByName(conflicts))
+
+
+def account_for_entries(parsed: DataFrame, value_col: str) -> DataFrame:
+    """Give every map entry with node_key and ``value_col`` its node_id, and the reason if it is rejected.
+
+    Reasons, first match wins: ``bad_key``, ``bad_value`` (the value is null),
+    ``conflict`` (valid entries of one id with different values). Rejected
+    entries lose their value; no entry is dropped or merged.
+    """
+    keyed = parsed.withColumn("node_id", node_id_from_key(F.col("node_key")))
+    valid = keyed.where(F.col("node_id").isNotNull() & F.col(value_col).isNotNull())
+    per_id = valid.groupBy("node_id").agg((F.min(value_col) != F.max(value_col)).alias("_differs")).where("_differs")
+    reason = (
+        F.when(F.col("node_id").isNull(), "bad_key")
+        .when(F.col(value_col).isNull(), "bad_value")
+        .when(F.col("_differs"), "conflict")
+    )
+    joined = keyed.join(per_id, "node_id", "left").withColumn("reason", reason)
+    return joined.select("node_key", "node_id", F.when(F.col("reason").isNull(), F.col(value_col)).alias(value_col), "reason")
 
 
 def align_features(id_rows: DataFrame, feature_matrix: DataFrame, width: int = NUM_FEATURES) -> Checked:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from nodelearn.operators import links as L
 from nodelearn.operators import neighbors as N
 from nodelearn.operators import nodes as V
+from nodelearn.plans.io import write_table
 from nodelearn.sources.tables import GraphInputs, load_inputs
 
 
@@ -44,13 +45,11 @@ class SplitGraph:
         """Write the assembled nodes once to ``path`` and build every later table from that copy.
 
         The raw label, id and feature inputs are then parsed once, however
-        many tables are derived from the nodes. The copy is bucketed by
-        node_id, so joins of edges to node vectors shuffle only the edges.
+        many tables are derived from the nodes. The copy is a plain table:
+        joins of edges to node vectors shuffle both sides, which lets adaptive
+        execution split the partitions of hot sources.
         """
-        from nodelearn.plans.io import write_bucketed_table
-
-        written = write_bucketed_table(self.tables.nodes, path, "node_id")
-        return SplitGraph(self.inputs, {"nodes": written})
+        return SplitGraph(self.inputs, {"nodes": write_table(self.tables.nodes, path)})
 
     @cached_property
     def members(self) -> DataFrame:
@@ -83,6 +82,6 @@ class SplitGraph:
             "node_id", F.concat("f", "m").alias("x"), "labels"
         )
 
-    def single_bias_design(self, split: str, same_graph: bool = True) -> DataFrame:
+    def single_bias_design(self, split: str, same_graph: bool = True, undirected: bool = False) -> DataFrame:
         """node_id, graph_id, x (101) and labels for the single-bias layer."""
-        return N.single_bias_rows(self.members, self.edges, split, same_graph)
+        return N.single_bias_rows(self.members, self.symmetric_edges if undirected else self.edges, split, same_graph)

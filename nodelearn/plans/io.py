@@ -24,16 +24,3 @@ def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -
         return df
     except AnalysisException:
         return None
-
-
-def write_bucketed_table(df: DataFrame, path: str, key: str, buckets: int | None = None) -> DataFrame:
-    """Write ``df`` at ``path`` bucketed and sorted by ``key`` and return it as a bucketed table.
-
-    Later joins and aggregates on ``key`` read it without an exchange of its
-    rows; only the other side is shuffled into the same bucket count.
-    """
-    spark = df.sparkSession
-    n = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
-    name = "nodelearn_" + "".join(c if c.isalnum() else "_" for c in path.rsplit("/", 2)[-2] + "_" + path.rsplit("/", 1)[-1])
-    df.write.mode("overwrite").bucketBy(n, key).sortBy(key).option("path", path).saveAsTable(name)
-    return spark.table(name)

@@ -173,6 +173,11 @@ def train_by_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.train_by_graph(spark, data_dir).history
 
 
+def train_by_graph_undirected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten graph-by-graph epochs over edges used in both directions; mean loss and accuracy per epoch."""
+    return T.train_by_graph(spark, data_dir, undirected=True).history
+
+
 def train_by_graph_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights after ten graph-by-graph epochs."""
     return T.train_by_graph(spark, data_dir).weights

@@ -7,6 +7,8 @@ back to the Spark driver; the per-row work stays in executors.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import time
 from dataclasses import dataclass
 
@@ -18,10 +20,11 @@ from pyspark.sql import functions as F
 
 from nodelearn.functions.parsing import all_finite
 from nodelearn.operators import model as M
-from nodelearn.operators.batching import assign_batches, running_total
+from nodelearn.operators.batching import assign_batches
 from nodelearn.plans.graph import SplitGraph
 from nodelearn.plans.io import read_if_present, write_table
 from nodelearn.plans.preparation import quarantine_rows
+from nodelearn.sources.tables import GraphInputs, load_inputs
 from nodelearn.settings import INPUT_WIDTH, NUM_LABELS, SINGLE_BIAS_WIDTH, new_output_dir, start_weights
 
 EPOCH_SCHEMA = "epoch int, loss double, accuracy double, seconds double"
@@ -92,6 +95,22 @@ def _record_step(spark: SparkSession, out_dir: str, step: int, loss: float, accu
     spark.createDataFrame(row).coalesce(1).write.mode("overwrite").parquet(_step_path(out_dir, step))
 
 
+def _finished(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame] | None:
+    """The history and weights tables of an earlier run, if it wrote both."""
+    tables = [read_if_present(spark, f"{out_dir}/{name}") for name in ("history", "weights")]
+    return None if any(t is None for t in tables) else tuple(tables)
+
+
+def _check_settings(spark: SparkSession, out_dir: str, settings: dict) -> None:
+    """Store a run's settings, or raise an error if its folder was made with others."""
+    text = json.dumps(settings, sort_keys=True)
+    known = read_if_present(spark, f"{out_dir}/settings", "settings string")
+    if known is None:
+        write_table(spark.createDataFrame([(text,)], "settings string").coalesce(1), f"{out_dir}/settings")
+    elif (found := known.first()["settings"]) != text:
+        raise ValueError(f"{out_dir} holds a run with other settings: {found}, not {text}")
+
+
 def fit_full_batch(
     spark: SparkSession,
     design: DataFrame,
@@ -136,6 +155,8 @@ def fit_full_batch(
             _record_step(spark, out_dir, step, loss, accuracy, time.perf_counter() - t0, weights)
     finally:
         rows.unpersist()
+    if start >= end and (known := _finished(spark, out_dir)):
+        return TrainResult(out_dir, *known, weights)
     history = write_table(
         spark.read.schema(STEP_SCHEMA).parquet(f"{out_dir}/steps/*").select("step", "loss", "accuracy", "seconds").coalesce(1),
         f"{out_dir}/history",
@@ -159,73 +180,39 @@ def train_full_batch(
     """Load the raw inputs, build and write the design table, and train.
 
     Reusing ``out_dir`` resumes a stopped run: the design table is rebuilt
-    only when it was never written.
+    only when it was never written. A folder made from other inputs or with
+    other settings is an error; only the number of steps may change.
     """
+    return train_on_inputs(spark, load_inputs(spark, data_dir), data_dir, weights, steps, lr, batch_size, num_buckets, undirected, out_dir, max_new_steps)
+
+
+def train_on_inputs(
+    spark: SparkSession,
+    inputs: GraphInputs,
+    source: str,
+    weights: np.ndarray | None = None,
+    steps: int = 10,
+    lr: float = 0.001,
+    batch_size: int = 512,
+    num_buckets: int = 1,
+    undirected: bool = False,
+    out_dir: str | None = None,
+    max_new_steps: int | None = None,
+) -> TrainResult:
+    """``train_full_batch`` on inputs read from anywhere; ``source`` names them in the run's settings."""
     out_dir = out_dir or new_output_dir(spark, "full-batch")
+    w0 = start_weights() if weights is None else weights
+    start = hashlib.sha256(np.ascontiguousarray(w0).tobytes()).hexdigest()
+    settings = {"source": source, "lr": lr, "batch_size": batch_size, "num_buckets": num_buckets, "undirected": undirected, "start_weights": start}
+    _check_settings(spark, out_dir, settings)
     design = read_if_present(spark, f"{out_dir}/design")
     if design is None:
-        graph = SplitGraph.from_folder(spark, data_dir)
-        design = export_design_table(graph, out_dir, batch_size, num_buckets, undirected)
-    w0 = start_weights() if weights is None else weights
+        design = export_design_table(SplitGraph(inputs), out_dir, batch_size, num_buckets, undirected)
     return fit_full_batch(spark, design, w0, out_dir, steps, lr, max_new_steps)
 
 
 # ---- graph by graph -------------------------------------------------------------------
 
-def _chunk_graphs(design: DataFrame, max_chunk_rows: int) -> DataFrame:
-    """Per graph in id order: n, and the chunk it is trained in.
-
-    Consecutive graphs share a chunk while their rows fit in
-    ``max_chunk_rows``; a larger graph forms a chunk of its own that is
-    trained with a distributed gradient instead of inside one task.
-    """
-    sizes = design.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n"))
-    totals = running_total(sizes, "graph_id", "n")
-    big = F.col("n") > max_chunk_rows
-    # Small graphs take even chunk numbers; a big graph the odd number right
-    # after the small graphs that precede it, so ascending chunks keep graph order.
-    block = F.floor(F.col("before") / max_chunk_rows).cast("bigint")
-    return totals.select(
-        "graph_id",
-        "n",
-        (block * 2 + F.when(big, 1).otherwise(0)).alias("chunk"),
-        big.alias("big"),
-    )
-
-
-def _chunk_kernel(w_b, lr: float, k: int, loss: str):
-    """Sequential per-graph updates over one chunk's rows, inside one task."""
-    loss_fn = M.LOSSES[loss]
-
-    def run(table: pa.Table) -> pa.Table:
-        w = w_b.value.copy()
-        n_in = w.shape[0]
-        table = table.sort_by([("graph_id", "ascending"), ("node_id", "ascending")])
-        gids = table.column("graph_id").to_numpy()
-        x_all = M.to_matrix(table.column("x"), n_in)
-        y_all = M.to_matrix(table.column("labels"), k)
-        out_g, out_cell, out_val = [], [], []
-        for g in np.unique(gids):
-            sel = gids == g
-            x, y = x_all[sel], y_all[sel]
-            a = M.sigmoid(x @ w)
-            cells = x.shape[0] * k
-            out_g += [g, g]
-            out_cell += [M.LOSS_CELL, M.ACCURACY_CELL]
-            out_val += [loss_fn(a, y).sum() / cells, ((a > M.THRESHOLD) == (y == 1.0)).sum() / cells]
-            w = w - lr * (x.T @ M.guarded_delta(a, y)) / cells
-        n_cells = w.size
-        return pa.table(
-            {
-                "graph_id": pa.array(np.concatenate([np.array(out_g, dtype=np.int64), np.full(n_cells, -1, dtype=np.int64)])),
-                "cell": pa.array(np.concatenate([np.array(out_cell, dtype=np.int32), np.arange(n_cells, dtype=np.int32)])),
-                "value": pa.array(np.concatenate([np.array(out_val, dtype=np.float64), w.ravel()])),
-            }
-        )
-
-    return run
-
-
 def fit_by_graph(
     spark: SparkSession,
     design: DataFrame,
@@ -234,53 +221,34 @@ def fit_by_graph(
     epochs: int = 10,
     lr: float = 20.0,
     loss: str = "floored",
-    max_chunk_rows: int = 100_000,
 ) -> TrainResult:
     """One update per graph in ascending graph_id order, ``epochs`` times.
 
     Per graph with n nodes: metrics from a = sigmoid(x W) before its update,
     then W <- W - lr * x^T delta / (n k). Epoch metrics are unweighted means
-    over graphs. Graphs are packed into chunks of bounded rows, written once
-    partitioned by chunk; each update job reads one chunk and chains the
-    weights through it, so the job count is epochs times chunks.
+    over graphs. The design table is written once, laid out by ranges of
+    (graph_id, node_id): an update reads only its own graph's row groups, and
+    a large graph lies in many partitions. Each update is one distributed
+    gradient, so there are epochs times graphs jobs.
     """
     n_in, k = weights.shape
-    chunks = _chunk_graphs(design, max_chunk_rows)
-    table = write_table(design.join(chunks.select("graph_id", "chunk"), "graph_id"), f"{out_dir}/design", ["chunk"])
-    plan = chunks.groupBy("chunk").agg(F.max("big").alias("big"), F.count(F.lit(1)).alias("graphs")).orderBy("chunk").collect()
-    if not plan:
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+    ranges = design.repartitionByRange(parts, "graph_id", "node_id").sortWithinPartitions("graph_id", "node_id")
+    table = write_table(ranges, f"{out_dir}/design")
+    graphs = [(r["graph_id"], r["count"]) for r in table.groupBy("graph_id").count().orderBy("graph_id").collect()]
+    if not graphs:
         raise ValueError("no training graph has nodes")
     history = []
     for epoch in range(epochs):
         t0 = time.perf_counter()
-        graph_loss, graph_acc = [], []
-        for c in plan:
-            part = table.where(F.col("chunk") == c["chunk"])
-            if c["big"]:
-                n = part.count()
-                sums = M.summed(M.partial_sums(part, weights, loss=loss)).collect()
-                grad, extra = M.unpack(sums, n_in, k)
-                graph_loss.append(extra[M.LOSS_CELL] / (n * k))
-                graph_acc.append(extra[M.ACCURACY_CELL] / (n * k))
-                weights = weights - lr * grad / (n * k)
-                continue
-            w_b = spark.sparkContext.broadcast(weights)
-            out = (
-                part.select("chunk", "graph_id", "node_id", "x", "labels")
-                .groupBy("chunk")
-                .applyInArrow(_chunk_kernel(w_b, lr, k, loss), "graph_id bigint, cell int, value double")
-                .collect()
-            )
-            w_b.unpersist()
-            metrics = sorted((r for r in out if r["cell"] < 0), key=lambda r: (r["graph_id"], r["cell"]))
-            for r in metrics:
-                (graph_loss if r["cell"] == M.LOSS_CELL else graph_acc).append(r["value"])
-            new = np.zeros(n_in * k)
-            for r in out:
-                if r["cell"] >= 0:
-                    new[r["cell"]] = r["value"]
-            weights = new.reshape(n_in, k)
-        history.append((epoch, float(np.mean(graph_loss)), float(np.mean(graph_acc)), time.perf_counter() - t0))
+        metrics = []
+        for graph_id, n in graphs:
+            sums = M.summed(M.partial_sums(table.where(F.col("graph_id") == graph_id), weights, loss=loss)).collect()
+            grad, extra = M.unpack(sums, n_in, k)
+            metrics.append((extra[M.LOSS_CELL] / (n * k), extra[M.ACCURACY_CELL] / (n * k)))
+            weights = weights - lr * grad / (n * k)
+        mean_loss, mean_accuracy = np.mean(metrics, axis=0)
+        history.append((epoch, float(mean_loss), float(mean_accuracy), time.perf_counter() - t0))
     hist = write_table(spark.createDataFrame(history, EPOCH_SCHEMA).coalesce(1), f"{out_dir}/history")
     final = write_table(M.weights_frame(spark, weights), f"{out_dir}/weights")
     return TrainResult(out_dir, hist, final, weights)
@@ -293,11 +261,11 @@ def train_by_graph(
     epochs: int = 10,
     lr: float = 20.0,
     out_dir: str | None = None,
-    max_chunk_rows: int = 100_000,
+    undirected: bool = False,
 ) -> TrainResult:
     """Load the raw inputs, build the per-graph design table and train graph by graph."""
     out_dir = out_dir or new_output_dir(spark, "by-graph")
     graph = SplitGraph.from_folder(spark, data_dir).with_node_table(f"{out_dir}/nodes")
-    design = graph.single_bias_design("train", same_graph=True)
+    design = graph.single_bias_design("train", same_graph=True, undirected=undirected)
     w0 = start_weights(rows=SINGLE_BIAS_WIDTH) if weights is None else weights
-    return fit_by_graph(spark, design, w0, out_dir, epochs, lr, max_chunk_rows=max_chunk_rows)
+    return fit_by_graph(spark, design, w0, out_dir, epochs, lr)

@@ -88,17 +88,17 @@ def test_by_graph_epochs(spark, graph):
     assert np.allclose([h[2] for h in hist], [0.8125, 0.8125], atol=1e-9)
 
 
-def test_by_graph_result_ignores_chunk_bound(spark, graph):
-    """Chunks of one, two or all graphs, and graphs too big for a chunk, give one result."""
-    nodes, _, members, edges = graph
+def test_a_graph_spans_partitions(spark, graph):
+    """The written design table spreads one graph over several files, and any number of them gives one result."""
+    _, _, members, edges = graph
     design = N.single_bias_rows(members, edges, "train", same_graph=True, features=2)
-    # Put node 4's graph first as well, so a small graph precedes the big one.
-    swapped = design.withColumn("graph_id", F.when(F.col("node_id") == 4, F.lit(-1)).otherwise(F.col("graph_id")))
-    for table in (design, swapped):
-        runs = []
-        for bound in (1, 2, 3, 4, 100):
-            r = T.fit_by_graph(spark, table, W0[:5].copy(), new_output_dir(spark, "chunks"), epochs=2, lr=20.0, max_chunk_rows=bound)
-            runs.append((sorted((h["epoch"], h["loss"]) for h in r.history.collect()), r.final))
-        for hist, w in runs[1:]:
-            assert np.allclose([h[1] for h in hist], [h[1] for h in runs[0][0]], rtol=1e-12)
-            assert np.allclose(w, runs[0][1], rtol=1e-12, atol=1e-15)
+    runs, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("1", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            runs.append(T.fit_by_graph(spark, design, W0[:5].copy(), new_output_dir(spark, "spread"), epochs=2, lr=20.0))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert np.allclose(runs[0].final, runs[1].final, rtol=1e-12, atol=1e-15)
+    files = spark.read.parquet(f"{runs[1].out_dir}/design").select("graph_id", F.input_file_name().alias("file")).distinct().groupBy("graph_id").agg(F.count("*").alias("n"))
+    assert max(r["n"] for r in files.collect()) > 1

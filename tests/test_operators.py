@@ -45,7 +45,7 @@ def test_mean_of_group_means(spark):
     assert abs(plain["accuracy"] - 1 / 3) < 1e-12 and abs(grouped["accuracy"] - 0.25) < 1e-12
 
 
-def test_single_file_maps_are_read_in_pieces(spark, tmp_path):
+def test_map_files_are_read_entry_by_entry(spark, tmp_path):
     # A made-up label map with one key that is not an id.
     labels = {str(i): [i % 2, 1 - i % 2, 0] for i in range(200)}
     labels["n/a"] = [1, 1, 1]
@@ -62,3 +62,17 @@ def test_single_file_maps_are_read_in_pieces(spark, tmp_path):
     (tmp_path / "id_map.json").write_text(json.dumps(ids))
     back = {r["node_key"]: r["row_idx"] for r in read_id_map_file(spark, str(tmp_path / "id_map.json")).collect()}
     assert back == ids
+
+
+def test_every_map_entry_is_accounted_for(spark, tmp_path):
+    # Made-up entries: null, text, decimal, nested and repeated ones.
+    (tmp_path / "labels.json").write_text('{"7": [0,1], "8": null, "9": "[0, 1]]", "10": [1,0], "10": [0, 0], "x": [1,1], "1\\u0031": {"a": [1]}}')
+    raw = read_class_map_file(spark, str(tmp_path / "labels.json"))
+    assert [tuple(r) for r in raw.collect()] == [
+        ("7", "[0,1]"), ("8", None), ("9", "[0, 1]]"), ("10", "[1,0]"), ("10", "[0, 0]"), ("x", "[1,1]"), ("11", '{"a": [1]}')]
+    (tmp_path / "ids.json").write_text('{"1": 5, "2": "7", "3": null,\n"4": 3.5, "5": [7], "6": {"7": 7}, "n/a": 1, "7": 8, "7": 9}')
+    found = V.account_for_entries(read_id_map_file(spark, str(tmp_path / "ids.json")), "row_idx").collect()
+    reasons = sorted((r["node_key"], r["row_idx"], r["reason"]) for r in found if r["reason"])
+    assert reasons == [*((k, None, "bad_value") for k in "23456"), ("7", None, "conflict"), ("7", None, "conflict"), ("n/a", None, "bad_key")]
+    assert [(r["node_id"], r["row_idx"]) for r in found if not r["reason"]] == [(1, 5)]
+    assert V.load_id_map(read_id_map_file(spark, str(tmp_path / "ids.json"))).quarantine.count() == 8

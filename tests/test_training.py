@@ -84,14 +84,21 @@ def test_by_graph(spark, sf01):
     assert np.allclose(_weights(result.weights, 101, 121), w, rtol=1e-7, atol=1e-10)
 
 
-def test_by_graph_distributed_path_agrees(spark, sf01):
-    """A chunk limit below every graph's size sends each graph through the distributed gradient."""
-    ids, g, x, y = brute.by_graph_design(sf01)
-    hist, w = brute.train_by_graph(g, x, y, start_weights(rows=SINGLE_BIAS_WIDTH), epochs=2)
-    result = T.train_by_graph(spark, sf01, epochs=2, max_chunk_rows=10)
-    got = sorted((r["epoch"], r["loss"]) for r in result.history.collect())
-    assert np.allclose([r[1] for r in got], [h[0] for h in hist], rtol=1e-9)
-    assert np.allclose(_weights(result.weights, 101, 121), w, rtol=1e-7, atol=1e-10)
+def test_undirected_by_graph_ignores_link_direction(spark, sf01):
+    directed = T.train_by_graph(spark, sf01, epochs=1)
+    both = T.train_by_graph(spark, sf01, epochs=1, undirected=True)
+    x = lambda r: {row["node_id"]: row["x"][51:] for row in spark.read.parquet(f"{r.out_dir}/design").collect()}
+    one, two = x(directed), x(both)
+    assert one.keys() == two.keys() and sum(map(any, two.values())) >= sum(map(any, one.values())) and one != two
+
+
+def test_a_folder_keeps_its_settings_and_a_finished_run(spark, sf01):
+    out = new_output_dir(spark, "settled")
+    first = T.train_full_batch(spark, sf01, out_dir=out, steps=2)
+    again = T.train_full_batch(spark, sf01, out_dir=out, steps=2)
+    assert first.history.count() == 2 and again.history.count() == 2  # the first run's files are still there
+    with pytest.raises(ValueError, match="other settings"):
+        T.train_full_batch(spark, sf01, out_dir=out, steps=2, undirected=True)
 
 
 def test_gradient_and_batch_metrics(spark, sf01, directed):
