@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 
 # Every character that any of the libraries treats as white space.
 SPACES = "\\x09-\\x0d\\x1c-\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-CACHE_WORDS = 400_000
+CACHE_WORDS = 300_000
 # Inside a piece, tokens never span a Latin letter and the stop after it, nor a line break and the visible characters around it.
 _ATOMS = re.compile(r"(?<=[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017f])(?=[.,])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 
