@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 
 # Every character that any of the libraries treats as white space.
 SPACES = "\\x09-\\x0d\\x1c-\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-CACHE_WORDS = 300_000
+# Most words in each of the two generations of a cache; a word takes about 200 bytes.
+CACHE_WORDS, CACHE_WORDS_WITH_CASE = 400_000, 700_000
 # Inside a piece, tokens never span a Latin letter and the stop after it, nor a line break and the visible characters around it.
 _ATOMS = re.compile(r"(?<=[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017f])(?=[.,])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 
@@ -84,8 +85,8 @@ class PieceSplitter:
 class PieceEncoder:
     """Encodes Arrow text columns; ``encode`` maps a list of texts to their id lists."""
 
-    def __init__(self, split: PieceSplitter, encode: Callable[[list[str]], list[list[int]]]):
-        self.split, self.encode = split, encode
+    def __init__(self, split: PieceSplitter, encode: Callable[[list[str]], list[list[int]]], cache_words: int = CACHE_WORDS):
+        self.split, self.encode, self.cache_words = split, encode, cache_words
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -110,7 +111,7 @@ class PieceEncoder:
 
     def _packed(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece as 16-bit integers."""
-        if len(self.recent) > CACHE_WORDS:
+        if len(self.recent) > self.cache_words:
             self.older, self.recent = self.recent, {}
         split = {i: atoms for i, p in enumerate(pieces) if not p[1:].isalpha() and len(atoms := _ATOMS.split(p)) > 1}
         self._learn([p for i, p in enumerate(pieces) if i not in split])
@@ -142,7 +143,8 @@ def byte_level_encoder(path: str) -> PieceEncoder:
     """Encoder of a byte-level BPE file, where a word carries the space before it."""
     tok, encode = _library(path)
     marks = [t.content for t in tok.get_added_tokens_decoder().values()]
-    return PieceEncoder(PieceSplitter(" ", f"[{SPACES}] | [{SPACES}]", f"(?<=[^{SPACES}])(?= [^{SPACES}])", marks), encode)
+    split = PieceSplitter(" ", f"[{SPACES}] | [{SPACES}]", f"(?<=[^{SPACES}])(?= [^{SPACES}])", marks)
+    return PieceEncoder(split, encode, CACHE_WORDS_WITH_CASE)
 
 
 @lru_cache(maxsize=4)
