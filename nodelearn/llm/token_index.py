@@ -15,6 +15,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,12 @@ class WaveletMatrix:
     def __init__(self, planes: list[np.ndarray], length: int):
         """``planes``: packed bits of each plane, highest bit first."""
         self.planes, self.length = planes, length
-        self.ones = [np.r_[0, np.cumsum(np.bitwise_count(p), dtype=np.int64)] for p in planes]
-        self.zeros = [length - int(o[-1]) for o in self.ones]
+        self.zeros = [length - int(np.bitwise_count(p).sum(dtype=np.int64)) for p in planes]
+
+    @cached_property
+    def ones(self) -> list[np.ndarray]:
+        """Ones before each byte of each plane; made when first asked for, as decoding needs none."""
+        return [np.r_[0, np.cumsum(np.bitwise_count(p), dtype=np.int64)] for p in self.planes]
 
     @classmethod
     def build(cls, ids: np.ndarray, bits: int = 16) -> WaveletMatrix:
