@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import re
+import tempfile
 import uuid
 
 import numpy as np
@@ -42,8 +44,15 @@ def init_weights(seed: int, n_in: int = INPUT_WIDTH, n_out: int = NUM_LABELS) ->
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job outputs."""
+    """The shared folder the cluster names for checkpoints and job outputs.
+
+    A session without one gets a temporary folder if it runs in a single
+    process; on a cluster that is an error.
+    """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="nodelearn-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
