@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from nodelearn.llm import personal_data, secrets
+from nodelearn.llm import near_duplicates, personal_data, secrets
 from nodelearn.llm.components import connected_components
 from nodelearn.llm.decontamination import benchmark_overlap
 from nodelearn.llm.encoding import byte_level_encoder, word_end_encoder
@@ -135,7 +135,9 @@ def varied_copies(groups: int = 6, size: int = 14) -> list[str]:
     return out
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [512, 4])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", block)  # small blocks spread a family over many
     texts = [*varied_copies(), None, "", " \n", "two words", "Two  WORDS", "one"]
     sets = []
     for t in texts:
