@@ -77,7 +77,8 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     return spans + [(3, *s) for s in sensitive_literals(text)]
 
 
-_WORTH_READING = r"(?i)pass|pwd|secret|token|key|cred|auth|private|salt|signing|encryption|AKIA|[0-9a-f]{24}"
+# Every text in which find_secrets can find anything matches this.
+_WORTH_READING = "(?i)" + "|".join([*(part for part, weight in NAME_WEIGHTS.items() if weight > 0), "AKIA", "[0-9a-f]{24}"])
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

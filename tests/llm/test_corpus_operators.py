@@ -218,6 +218,13 @@ def test_secrets_equal_plain_patterns_and_follow_names(spark):
     assert [s.kind for s in out[0].spans] == ["literal"] and out[1].spans == out[2].spans == []
 
 
+def test_every_sensitive_name_is_read_without_other_telling_words(spark):
+    names = [n for n, weight in secrets.NAME_WEIGHTS.items() if weight > 0]
+    value = "q8Zr2LmX9vKt4Bn7Wc5Yd1Hs6Jf3Gp0T"  # made up for the test
+    out = by_id(secrets.scan_secrets(frame(spark, [f'{n}: "{value}"' for n in names])))
+    assert [n for i, n in enumerate(names) if "literal" not in {s.kind for s in out[i].spans}] == []
+
+
 def test_shared_lines_stay_in_one_document(spark):
     footer = "all rights are reserved by us"
     texts = [f"own line number {i} of this document\n{footer.upper() if i % 2 else footer}\nshort one" for i in range(12)] + [None, "", footer]
