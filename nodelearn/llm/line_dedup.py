@@ -16,8 +16,6 @@ from nodelearn.llm.words import VISIBLE, grams, hash_words
 LEAST_SITES = 5
 # Lines of fewer words are too common in ordinary prose to be judged.
 LEAST_WORDS = 3
-# A document that would lose so much of its words is a copy of another, not a page with boilerplate.
-COPY_SHARE = 0.8
 SKETCH_ERROR = 0.05
 
 
@@ -66,11 +64,10 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Returns the columns of ``docs`` with the text rewritten, and removed_lines.
     Lines are equal if their words are, whatever the case of A-Z and the white
-    space between. Lines of fewer than LEAST_WORDS words stay. A document whose
-    words are boilerplate to COPY_SHARE or more is a copy of a whole document
-    and stays as it is, for near-duplicate removal to judge. A null site is a
-    site of its own; null texts stay null; rows with a null id, or that repeat an
-    id, are treated as one document.
+    space between. Lines of fewer than LEAST_WORDS words stay. Shared lines go
+    whatever share of a document they make up, so a text may end up empty. A null
+    site is a site of its own; null texts stay null; rows with a null id, or that
+    repeat an id, are treated as one document.
 
     Each line's sites are counted by a HyperLogLog sketch, merged by partial
     aggregation; only lines whose estimate is near the threshold are counted
@@ -83,7 +80,7 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     spread = lines.groupBy("line").agg(F.min("site").alias("low"), F.max("site").alias("high"), F.min("id").alias("keeper")).where("low <> high")
     spread = stored(spread.select("line", "keeper"), "shared-lines")
-    shared = lines.join(spread, "line").select("line", "site", "keeper", "id", "words")
+    shared = lines.join(spread, "line").select("line", "site", "keeper", "id")
     sketched = shared.groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"))
     margin = 1 + 4 * SKETCH_ERROR
     sketched = stored(sketched.where(F.col("sites") * margin >= LEAST_SITES), "site-spread")
@@ -92,9 +89,7 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     boilerplate = sketched.where(F.col("sites") >= LEAST_SITES * margin).select("line").union(exact.select("line"))
 
     dropped = shared.join(boilerplate, "line").where(~F.col("id").eqNullSafe(F.col("keeper")))
-    dropped = dropped.groupBy("id").agg(F.collect_set("line").alias("drop"), F.sum("words").alias("lost"))
-    size = described.select("id", F.aggregate("lines", F.lit(0).cast("long"), lambda n, l: n + l["words"]).alias("n")).groupBy("id").agg(F.sum("n").alias("n"))
-    dropped = dropped.join(size, dropped["id"].eqNullSafe(size["id"])).where(F.col("lost") < COPY_SHARE * F.col("n")).select(dropped["id"].alias("_id"), F.col("drop").alias("_drop"))
+    dropped = dropped.groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_drop"))
 
     others = [c for c in docs.columns if c != text_col]
     rows = docs.join(dropped, docs[id_col].eqNullSafe(dropped["_id"]), "left")

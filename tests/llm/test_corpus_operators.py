@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_boilerplate
 from nodelearn.llm import near_duplicates, personal_data, secrets
 from nodelearn.llm.components import connected_components
 from nodelearn.llm.decontamination import benchmark_overlap
@@ -230,11 +231,28 @@ def test_shared_lines_stay_in_one_document(spark):
     texts = [f"own line number {i} of this document\n{footer.upper() if i % 2 else footer}\nshort one" for i in range(12)] + [None, "", footer]
     out = by_id(remove_boilerplate(frame(spark, texts)))
     assert out[0].text == texts[0] and all(out[i].text == f"own line number {i} of this document\nshort one" for i in range(1, 12))
-    assert (out[12].text, out[13].text, out[14].text) == (None, "", footer)  # a document of shared lines only is a copy
+    assert (out[12].text, out[13].text, out[14].text) == (None, "", "")  # shared lines go even where nothing else is left
     few = by_id(remove_boilerplate(frame(spark, texts[:4])))
     assert all(few[i].text == texts[i] for i in range(4))
 
 
+def test_short_pages_lose_a_long_shared_passage(spark):
+    passage = " ".join(f"shared{i}" for i in range(50))
+    texts = [f"{passage}\n" + " ".join(f"own{i}x{j}" for j in range(10)) for i in range(6)]
+    out = by_id(remove_boilerplate(frame(spark, texts)))
+    assert [passage in out[i].text for i in range(6)] == [True] + [False] * 5
+
+
+def test_pipeline_leaves_no_emptied_texts_or_rests_of_copies(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    footer, article = words("footer", 8), [words(f"part{i}x", 12) for i in range(10)]
+    texts = ["\n".join([*article, f"edited by {i}"]) for i in range(6)] + [f"{words(f'own{i}x', 20)}\n{footer}" for i in range(6)] + [footer, "", None]
+    docs = frame(spark, texts).withColumn("n_chars", F.length("text").cast("long"))
+    out = by_id(drop_boilerplate(spark, docs, ""))
+    assert set(out) == {0, *range(6, 12), 13, 14} and out[0].text == texts[0]
+    assert [footer in out[i].text for i in range(6, 12)] == [True] + [False] * 5 and out[7].n_chars == len(out[7].text)
+
+
 def test_hilbert_neighbours_are_adjacent_cells():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     index = hilbert_index(cells, 3)
