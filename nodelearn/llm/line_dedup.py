@@ -70,8 +70,10 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     repeat an id, are treated as one document.
 
     Each line's sites are counted by a HyperLogLog sketch, merged by partial
-    aggregation; only lines whose estimate is near the threshold are counted
-    exactly. Lines seen on a single site never get a sketch.
+    aggregation; only lines whose estimate is clearly above the threshold go
+    without an exact count. Sites that share a register make an estimate too low
+    by whole sites, so no line is ruled out by it. Lines seen on a single site
+    never get a sketch.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.xxhash64(site_col), F.lit(0)).alias("site"), F.col(text_col).cast("string").alias("text"))
     id_type = dict(texts.dtypes)["id"]
@@ -83,7 +85,7 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     shared = lines.join(spread, "line").select("line", "site", "keeper", "id")
     sketched = shared.groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"))
     margin = 1 + 4 * SKETCH_ERROR
-    sketched = stored(sketched.where(F.col("sites") * margin >= LEAST_SITES), "site-spread")
+    sketched = stored(sketched, "site-spread")
     near = sketched.where(F.col("sites") < LEAST_SITES * margin).select("line")
     exact = shared.join(near, "line").select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("sites")).where(F.col("sites") >= LEAST_SITES)
     boilerplate = sketched.where(F.col("sites") >= LEAST_SITES * margin).select("line").union(exact.select("line"))

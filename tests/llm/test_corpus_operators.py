@@ -243,6 +243,13 @@ def test_short_pages_lose_a_long_shared_passage(spark):
     assert [passage in out[i].text for i in range(6)] == [True] + [False] * 5
 
 
+def test_lines_on_exactly_five_sites_go_whatever_their_hashes(spark):
+    # The first two sites share a register of the sketch, so it sees four.
+    rows = [(i, f"own line number {i}\na line on five sites", s) for i, s in enumerate(["src9", "src17", "src0", "src1", "src2"])]
+    out = by_id(remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert [out[i].removed_lines for i in range(5)] == [0, 1, 1, 1, 1]
+
+
 def test_pipeline_leaves_no_emptied_texts_or_rests_of_copies(spark):
     words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     footer, article = words("footer", 8), [words(f"part{i}x", 12) for i in range(10)]
