@@ -16,6 +16,8 @@ from nodelearn.llm.words import VISIBLE, grams, hash_words
 LEAST_SITES = 5
 # Lines of fewer words are too common in ordinary prose to be judged.
 LEAST_WORDS = 3
+# Lines of more words don't recur by chance: a second document is enough, on whatever site.
+LONG_WORDS = 50
 SKETCH_ERROR = 0.05
 
 
@@ -60,11 +62,14 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source") -> DataFrame:
-    """Remove lines that stand on LEAST_SITES or more distinct sites, but for the document with the smallest id.
+    """Remove lines that many sites share, and long lines that any documents share, but for the document with the smallest id.
 
     Returns the columns of ``docs`` with the text rewritten, and removed_lines.
-    Lines are equal if their words are, whatever the case of A-Z and the white
-    space between. Lines of fewer than LEAST_WORDS words stay. Shared lines go
+    A line is shared if it stands on LEAST_SITES or more distinct sites or, with
+    more than LONG_WORDS words, in two or more documents. Lines are equal if
+    their words are, whatever the case of A-Z and the white space between. Lines
+    of fewer than LEAST_WORDS words stay, as do passages inside lines that differ
+    otherwise. Shared lines go
     whatever share of a document they make up, so a text may end up empty. A null
     site is a site of its own; null texts stay null; rows with a null id, or that
     repeat an id, are treated as one document.
@@ -80,15 +85,18 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     described = stored(texts.mapInArrow(_describe, f"id {id_type}, site long, lines array<struct<line: long, words: long>>"), "lines")
     lines = described.select("id", "site", F.explode("lines").alias("l")).select("id", "site", "l.*").where(F.col("words") >= LEAST_WORDS)
 
-    spread = lines.groupBy("line").agg(F.min("site").alias("low"), F.max("site").alias("high"), F.min("id").alias("keeper")).where("low <> high")
-    spread = stored(spread.select("line", "keeper"), "shared-lines")
-    shared = lines.join(spread, "line").select("line", "site", "keeper", "id")
-    sketched = shared.groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"))
+    several_sites = F.min("site") != F.max("site")
+    several_ids = (F.min("id") != F.max("id")) | F.count("id").between(1, F.count("*") - 1)
+    long_line = F.max("words") > LONG_WORDS
+    spread = lines.groupBy("line").agg(F.min("id").alias("keeper"), long_line.alias("long"), F.when(long_line, several_ids).otherwise(several_sites).alias("several"))
+    spread = stored(spread.where("several").select("line", "keeper", "long"), "shared-lines")
+    shared = lines.join(spread, "line").select("line", "site", "keeper", "long", "id")
+    sketched = shared.where("not long").groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"))
     margin = 1 + 4 * SKETCH_ERROR
     sketched = stored(sketched, "site-spread")
     near = sketched.where(F.col("sites") < LEAST_SITES * margin).select("line")
     exact = shared.join(near, "line").select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("sites")).where(F.col("sites") >= LEAST_SITES)
-    boilerplate = sketched.where(F.col("sites") >= LEAST_SITES * margin).select("line").union(exact.select("line"))
+    boilerplate = sketched.where(F.col("sites") >= LEAST_SITES * margin).select("line").union(exact.select("line")).union(spread.where("long").select("line"))
 
     dropped = shared.join(boilerplate, "line").where(~F.col("id").eqNullSafe(F.col("keeper")))
     dropped = dropped.groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_drop"))

@@ -250,6 +250,15 @@ def test_lines_on_exactly_five_sites_go_whatever_their_hashes(spark):
     assert [out[i].removed_lines for i in range(5)] == [0, 1, 1, 1, 1]
 
 
+def test_long_lines_go_from_the_second_document_on(spark):
+    line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    lines = [line("long", 51), line("short", 50), line("hot", 51)]
+    rows = [(1, 0, "a"), (2, 0, "b"), (3, 1, "a"), (4, 1, "b"), (5, 2, "a"), (6, 2, "a"), (6, 2, "a"), (None, 2, None)]
+    docs = spark.createDataFrame([(i, f"own line of {i}\n{lines[n]}", s) for i, n, s in rows], "doc_id long, text string, source string")
+    out = remove_boilerplate(docs).select("doc_id", "removed_lines").collect()
+    assert sorted((r.doc_id or 0, r.removed_lines) for r in out) == [(0, 1), (1, 0), (2, 1), (3, 0), (4, 0), (5, 0), (6, 1), (6, 1)]
+
+
 def test_pipeline_leaves_no_emptied_texts_or_rests_of_copies(spark):
     words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     footer, article = words("footer", 8), [words(f"part{i}x", 12) for i in range(10)]
