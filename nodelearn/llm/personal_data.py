@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from nodelearn.llm.spans import SPAN_LIST
 from nodelearn.llm.storage import stored
-from nodelearn.llm.words import ALPHANUMERIC, hash_words, mix
+from nodelearn.llm.words import ALPHANUMERIC, hash_words
 
 KINDS = ("email", "ip", "card", "phone")
-# Words this close to a mention are its context.
-CONTEXT_CHARACTERS = 100
-# A word must stand beside an entity in so many different contexts before it is judged.
-LEAST_CONTEXTS = 3
+# Taken off each count of documents that a word and an entity share, so that a single one says less than many.
+DISCOUNT = 0.5
 # Share of an entity's information that a word may give: above the first it is generalised, above the second removed.
 GENERALISE, REMOVE = 0.8, 0.95
 FILTER_BITS = 1 << 23
@@ -59,53 +57,77 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
     return spans + [(3, *m.span()) for m in _PHONE.finditer(text) if 9 <= len(digits(m)) <= 15]
 
 
-def _mentions(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """For each entity: its hash, the words around it with their places, and a hash of that context."""
-    covered = [(a, b) for _, a, b in spans]
-    out = []
-    for _, start, end in spans:
-        low, high = max(0, start - CONTEXT_CHARACTERS), end + CONTEXT_CHARACTERS
-        words = [(m[0], low + m.start(), low + m.end()) for m in _WORD.finditer(text[low:high])]
-        words = [w for w in words if w[1] > low or low == 0 if w[2] < high if all(w[2] <= a or b <= w[1] for a, b in covered)]
-        hashes = hash_words(pa.array([text[start:end].replace("@", "0").replace(".", "0"), *(w[0] for w in words)]), ~np.zeros(256, bool)).hashes.view(np.int64)
-        near = [{"term": int(h), "start": a, "end": b} for h, (_, a, b) in zip(hashes[1:], words)]
-        out.append({"entity": int(hashes[0]), "context": int(np.bitwise_xor.reduce(mix(hashes[1:].view(np.uint64))).view(np.int64)), "terms": near})
-    return out
+def _hash_entities(names: list[str]) -> np.ndarray:
+    """One hash for each entity as a whole, whatever the case of A-Z."""
+    return hash_words(pa.array(names, pa.string()), ~np.zeros(256, bool)).hashes.view(np.int64)
+
+
+def _other_words(text: str, spans: list[tuple[int, int]]) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Hashes and places of all words of a text that lie outside its spans."""
+    masked, at = [], 0
+    for start, end in sorted(spans):
+        masked += [text[at:start], " " * (end - max(at, start))]
+        at = max(at, end)
+    masked = "".join([*masked, text[at:]])
+    return hash_words(pa.array([masked]), ALPHANUMERIC).hashes.view(np.int64), [m.span() for m in _WORD.finditer(masked)]
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("place", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
-_NEAR = pa.list_(pa.struct([("term", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]))
-_MENTIONS = pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("terms", _NEAR)]))
-MENTION_LIST = "array<struct<entity: long, context: long, terms: array<struct<term: long, start: long, end: long>>>>"
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans, entities and other words of each text; the text itself is kept only where it has spans."""
     for batch in batches:
         texts = pc.fill_null(batch.column(1), "")
         spans: list[list] = [[]] * batch.num_rows
-        mentions: list[list] = [[]] * batch.num_rows
+        entities: list = [None] * batch.num_rows
+        terms: list = [None] * batch.num_rows
+        kept: list = [None] * batch.num_rows
         for i in np.flatnonzero(np.asarray(pc.match_substring_regex(texts, r"@|[0-9][ ().-]*[0-9]"))):
             text = texts[int(i)].as_py()
             if found := find_personal_data(text):
                 spans[i] = [{"start": a, "place": k, "end": b, "kind": KINDS[k]} for k, a, b in found]
-                mentions[i] = _mentions(text, found)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, _SPANS), pa.array(mentions, _MENTIONS)], ["id", "spans", "mentions"])
+                entities[i] = np.unique(_hash_entities([text[a:b] for _, a, b in found]))
+                terms[i] = np.unique(_other_words(text, [s[1:] for s in found])[0])
+                kept[i] = text
+        longs = pa.list_(pa.int64())
+        columns = [batch.column(0), pa.array(kept, pa.string()), pa.array(spans, _SPANS), pa.array(entities, longs), pa.array(terms, longs)]
+        yield pa.RecordBatch.from_arrays(columns, ["row", "text", "spans", "entities", "terms"])
 
 
-def _terms_in(allowed: np.ndarray):
-    """The distinct words of each text that the bit table ``allowed`` may hold, as one row for each."""
+def _count_terms(allowed: np.ndarray):
+    """In how many texts of a slice each word stands, for words that the bit table ``allowed`` may hold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = hash_words(batch.column(0), ALPHANUMERIC)
-            bit = (words.hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-            at = np.flatnonzero(allowed[bit >> 3] >> (bit & 7) & 1)
-            pairs = np.unique(np.stack([np.searchsorted(words.first, at, "right"), words.hashes[at].view(np.int64)]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[1])], ["term"])
+            for i in range(0, batch.num_rows, 2_000):
+                words = hash_words(batch.column(0).slice(i, 2_000), ALPHANUMERIC)
+                bit = (words.hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+                at = np.flatnonzero(allowed[bit >> 3] >> (bit & 7) & 1)
+                at = at[np.argsort(words.hashes[at], kind="stable")]
+                term, text = words.hashes[at].view(np.int64), np.searchsorted(words.first, at, "right")
+                first = np.ones(len(at), bool)
+                first[1:] = (term[1:] != term[:-1]) | (text[1:] != text[:-1])
+                values, counts = np.unique(term[first], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts.astype(np.int64))], ["term", "n"])
 
     return run
 
 
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add a span for each place of a revealing word."""
+    for batch in batches:
+        spans = batch.column(2).to_pylist()
+        for i in np.flatnonzero(np.asarray(batch.column(3).is_valid())):
+            share = {t["term"]: t["share"] for t in batch.column(3)[int(i)].as_py()}
+            hashes, places = _other_words(batch.column(1)[int(i)].as_py(), [(s["start"], s["end"]) for s in spans[i]])
+            for h, (a, b) in zip(hashes.tolist(), places):
+                if h in share:
+                    removed = share[h] >= REMOVE
+                    spans[i].append({"start": a, "place": len(KINDS) + removed, "end": b, "kind": "remove" if removed else "generalise"})
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, _SPANS)], ["row", "spans"])
+
+
 def _bit_table(values: DataFrame, name: str) -> np.ndarray:
     """A bit for each value of a long column, in a table of fixed size; unequal values may share one."""
     bit = values.select(F.col(name).bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit"))
@@ -115,43 +137,50 @@ def _bit_table(values: DataFrame, name: str) -> np.ndarray:
     return out
 
 
+def _disclosures(rows: DataFrame) -> DataFrame:
+    """(row, spans) for every row of (row, text); ``row`` is any struct and passes through."""
+    row_type = rows.schema["row"].dataType.simpleString()
+    found = rows.mapInArrow(_scan, f"row {row_type}, text string, spans {SPAN_LIST}, entities array<long>, terms array<long>")
+    found = stored(found.withColumn("n", F.monotonically_increasing_id()), "personal-data")
+    total = F.lit(float(max(found.count(), 2)))
+
+    mentions = found.select("n", F.explode("entities").alias("entity"))
+    terms = found.select("n", F.explode("terms").alias("term"))
+    counted = rows.select("text").mapInArrow(_count_terms(_bit_table(terms, "term")), "term long, n long")
+    with_term = counted.groupBy("term").agg(F.sum("n").alias("n_term"))
+    with_entity = mentions.groupBy("entity").agg(F.least(F.count("*"), total - 1).alias("n_entity"))
+    mentions = stored(mentions.join(with_entity, "entity"), "entities")
+
+    # No word in more documents than this can reach GENERALISE, even if all documents of the entity have it.
+    most = F.col("n_entity") * F.pow(total / F.col("n_entity"), F.lit(1 - GENERALISE))
+    limits = mentions.groupBy("n").agg(F.max(most).alias("most"))
+    rare = terms.join(with_term, "term").join(limits, "n").where(F.col("n_term") <= F.col("most")).select("n", "term", "n_term")
+    pairs = stored(rare.join(mentions.withColumn("most", most), "n").where(F.col("n_term") <= F.col("most")).drop("most"), "entity-words")
+    both = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both"), F.first("n_term").alias("n_term"), F.first("n_entity").alias("n_entity"))
+    chance = (F.col("n_both") - DISCOUNT + DISCOUNT * F.col("n_entity") / total) / F.col("n_term")
+    share = 1 + F.log(F.least(chance, F.lit(1.0))) / F.log(total / F.col("n_entity"))
+    revealing = both.select("entity", "term", share.alias("share")).where(F.col("share") >= GENERALISE)
+
+    added = pairs.select("n", "entity", "term").join(revealing, ["entity", "term"]).groupBy("n", "term").agg(F.max("share").alias("share"))
+    added = added.groupBy("n").agg(F.collect_list(F.struct("term", "share")).alias("revealing"))
+    return found.join(added, "n", "left").select("row", "text", "spans", "revealing").mapInArrow(_mark, f"row {row_type}, spans {SPAN_LIST}")
+
+
 def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Find personal data, and nearby words that reveal it, in every text; one row (id, spans) per input row.
+    """Find personal data, and words that reveal it, in every text; one row (id, spans) per input row.
 
     Spans of the kinds email, ip, card and phone come from their formats. Spans
-    of the kinds generalise and remove are words beside such an entity that tell
-    who is meant even when it is masked. A word t gives the share
-    1 + log p(e|t) / -log p(e) of the information in entity e, with
-    probabilities counted over all documents. Only words that stand beside the
-    entity in several different contexts are judged; copies of one passage are
-    one context.
+    of the kinds generalise and remove are words, anywhere in a text with such an
+    entity, that tell who is meant even when it is masked. A word t gives the
+    share 1 + log p(e|t) / -log p(e) of the information in entity e. The
+    probabilities are counted over whole documents; p(e|t) is smoothed by an
+    absolute discount, so rare entities are judged too, on less evidence.
 
     Null and empty texts have no spans; null and repeated ids pass through row
     by row. Hot entities and words are counted with partial aggregates.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    found = rows.mapInArrow(_scan, f"id {dict(rows.dtypes)['id']}, spans {SPAN_LIST}, mentions {MENTION_LIST}")
-    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "personal-data")
-
-    mentions = found.where(F.size("mentions") > 0).select("row", F.explode("mentions").alias("m")).select("row", "m.*")
-    near = mentions.select("row", "entity", "context", F.explode("terms").alias("t")).select("row", "entity", "context", "t.*")
-    pairs = near.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("contexts"))
-    pairs = stored(pairs.where(F.col("contexts") >= LEAST_CONTEXTS), "judged-pairs")
-    terms = rows.select("text").mapInArrow(_terms_in(_bit_table(pairs, "term")), "term long")
-    with_term = terms.groupBy("term").agg(F.count("*").alias("n_term"))
-    with_entity = mentions.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    with_both = near.select("row", "entity", "term").distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    total = F.lit(float(max(found.count(), 2)))
-    share = 1 + F.log(F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))) / F.log(total / F.least("n_entity", total - 1))
-    judged = pairs.join(with_both, ["entity", "term"]).join(with_term, "term").join(with_entity, "entity").withColumn("share", share)
-    revealing = judged.where(F.col("share") >= GENERALISE).select("entity", "term", "share")
-
-    removed = F.col("share") >= REMOVE
-    span = F.struct("start", F.when(removed, len(KINDS) + 1).otherwise(len(KINDS)).cast("long").alias("place"), "end", F.when(removed, "remove").otherwise("generalise").alias("kind"))
-    added = near.join(revealing, ["entity", "term"]).groupBy("row", "start", "end").agg(F.max("share").alias("share"))
-    added = added.select("row", span.alias("span")).groupBy("row").agg(F.collect_list("span").alias("added"))
-    spans = F.concat("spans", F.coalesce("added", F.array().cast(SPAN_LIST)))
-    return found.join(added, "row", "left").select(F.col("id").alias(id_col), spans.alias("spans"))
+    found = _disclosures(docs.select(F.struct(F.col(id_col).alias("id")).alias("row"), F.col(text_col).cast("string").alias("text")))
+    return found.select(F.col("row.id").alias(id_col), "spans")
 
 
 def sanitise(text: str | None, spans: list[tuple[int, int, str]]) -> str | None:
@@ -164,3 +193,19 @@ def sanitise(text: str | None, spans: list[tuple[int, int, str]]) -> str | None:
             out += [text[at:start], {"generalise": "[word]", "remove": ""}.get(kind, f"[{kind}]")]
         at = max(at, end)
     return "".join([*out, text[at:]])
+
+
+def _sanitise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch.column(1).to_pylist()
+        for i in np.flatnonzero(np.asarray(pc.list_value_length(batch.column(2))) > 0):
+            texts[i] = sanitise(texts[i], [(s["start"], s["end"], s["kind"]) for s in batch.column(2)[int(i)].as_py()])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["row", "text"])
+
+
+def sanitise_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with personal data masked in the text, and the words that reveal it generalised or removed."""
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.col(text_col).cast("string").alias("text"))
+    found = _disclosures(rows).select("row", F.col("row")[text_col].cast("string").alias("text"), "spans")
+    clean = found.mapInArrow(_sanitise, f"row {rows.schema['row'].dataType.simpleString()}, text string")
+    return clean.select(*(F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))

@@ -56,6 +56,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_digest(personal_data.find_disclosures(table(spark, data_dir, "documents")), personal_data.KINDS)
 
 
+def sanitised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mask personal data in every document, and generalise or remove the words that would disclose it."""
+    return personal_data.sanitise_documents(table(spark, data_dir, "documents")).select("doc_id", "text")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find secrets in every document, by format and by the names they are assigned to."""
     return _span_digest(secrets.scan_secrets(table(spark, data_dir, "documents")), secrets.KINDS[:3])

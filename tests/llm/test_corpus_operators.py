@@ -203,6 +203,19 @@ def test_words_that_reveal_an_entity_are_found(spark):
     assert all(not out[i].spans for i in range(len(told), len(told) + 62))
 
 
+def test_words_far_from_a_rare_entity_are_found_and_sanitised(spark):
+    # The address and the name are made up for the test.
+    common = "the sheet may reach all of you with a note or the form " * 5
+    texts = [f"Zorblatt said: {common}write to zed@lab.example.org, {common}or ask zorblatt.", *[f"{common}said: write to or ask"] * 300, None]
+    docs = frame(spark, texts)
+    spans = by_id(personal_data.find_disclosures(docs))[0].spans
+    assert sorted((texts[0][s.start : s.end], s.kind) for s in spans) == [("Zorblatt", "generalise"), ("zed@lab.example.org", "email"), ("zorblatt", "generalise")]
+    clean = personal_data.sanitise_documents(docs)
+    out = by_id(clean)
+    assert clean.columns == docs.columns and [out[i].text for i in range(1, 302)] == texts[1:]
+    assert out[0].text == f"[word] said: {common}write to [email], {common}or ask [word]."
+
+
 def test_secrets_equal_plain_patterns_and_follow_names(spark):
     r = random.Random(8)
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
