@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nodelearn.llm import personal_data, secrets
 from nodelearn.llm.decontamination import benchmark_overlap
+from nodelearn.llm.licenses import scan_licenses
 from nodelearn.llm.line_dedup import remove_boilerplate
 from nodelearn.llm.near_duplicates import near_duplicate_groups
 from nodelearn.llm.neighbours import nearest_vectors
@@ -21,6 +22,7 @@ from nodelearn.llm.spans import count_of, describe
 from nodelearn.llm.storage import table
 from nodelearn.llm.token_counts import count_tokens
 from nodelearn.llm.token_index import index_corpus
+from nodelearn.llm.vector_codes import compress_vectors, with_label_error
 
 
 def tokenizer(name: str) -> str:
@@ -93,3 +95,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count bytes and tokens of every document."""
     return count_tokens(table(spark, data_dir, "documents"), tokenizer("piece_bpe_32k.model"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licences it names, or whose wording it repeats."""
+    names = F.filter("matches", lambda m: m["name_only"])
+    starts = F.transform(names, lambda m: m["start"])
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    return scan_licenses(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", F.size(names).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(names).alias("base_labels"), labels(F.col("matches")).alias("labels"), F.col("share").alias("score"),
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every vector to 16 codebook indexes, with the error this makes for it and for its label."""
+    coded, books = compress_vectors(table(spark, data_dir, "embeddings"))
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    digest = F.lit(books.digest() if books else None).cast("string")
+    return with_label_error(coded).select(F.col("id").alias("vec_id"), code.alias("code"), "error", "label_error", digest.alias("codebooks_sha256"))
