@@ -11,6 +11,7 @@ import pytest
 from nodelearn.operators import nodes as V
 from nodelearn.sources import feature_text as FT
 from nodelearn.sources import graph_json as GJ
+from nodelearn.sources import json_maps as JM
 from nodelearn.sources.npy import read_npy_matrix
 from nodelearn.sources.tables import CLASS_MAP_SCHEMA, ID_MAP_SCHEMA
 
@@ -134,3 +135,55 @@ def test_node_link_writer_round_trip(spark, tmp_path):
     GJ.write_json_object_parts(entries, str(tmp_path / "cm"), records_per_document=15)
     got = GJ.read_json_object_entries(spark, str(tmp_path / "cm"), "array<int>").collect()
     assert sorted((r["key"], tuple(r["value"])) for r in got) == sorted((str(i), tuple(_vec((i % K,)))) for i in range(40))
+
+
+@pytest.fixture
+def small_ranges(spark):
+    """Lets Spark cut files into ranges of 37 bytes."""
+    names = {"spark.sql.files.maxPartitionBytes": "37", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in names}
+    for k, v in names.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def _members(spark, path) -> list:
+    return sorted(((r["node_key"], r["value"]) for r in JM.read_members(spark, str(path)).collect()), key=str)
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_json_maps_are_cut_anywhere(spark, tmp_path, small_ranges, indent):
+    # Made-up members whose strings hold everything that looks like structure.
+    values = [
+        [0, 1], "a, \"x\": 1", {"7": {"8": "}"}, "9": ["{", {"10": 1}]}, None, "\\", '\\"', "", 12, -3.5e3, [], {}, "é\n{", True,
+        "long string without any quote " * 6, [1] * 60, ' ": ', ["x", "y: "], '"', '\\\\"',
+    ]
+    names = ["1", "", 'q"q', "back\\", "{", "1", ": ", "é", "\n", "x" * 90, '"', '\\"\\', "2"]
+    members = [(names[i % len(names)], values[i % len(values)]) for i in range(100)]
+    for k, own in enumerate((members[:70], members[70:], [], members[:1])):
+        gap = ",\n  " if indent else ", "
+        body = gap.join(json.dumps(n, ensure_ascii=False) + ": " + json.dumps(v, indent=indent, ensure_ascii=k % 2 == 0) for n, v in own)
+        (tmp_path / f"part{k}.json").write_text("{" + body + ("\n}\n" if indent else "}"), encoding="utf-8")
+    source = spark.read.text(str(tmp_path), lineSep='"')
+    assert source.rdd.getNumPartitions() > 50
+    got = JM.read_members(spark, str(tmp_path)).collect()
+    expected = [*members, members[0]]
+    assert sorted((r["node_key"], json.dumps(json.loads(r["value"]))) for r in got) == sorted((n, json.dumps(v)) for n, v in expected)
+
+
+def test_broken_json_members_are_kept_apart(spark, tmp_path, small_ranges):
+    # Deliberately corrupted text, made up for the test.
+    (tmp_path / "a.json").write_text('{"1": [0, 1], "2": [0, 1]], "3": [0, 1, "4": [1, 0], "5": 1 2, "6": x, "7": 3 "8": 4, "9": , "10": [1, 1]}')
+    got = dict(_members(spark, tmp_path / "a.json"))
+    assert {k: got[k] for k in ("1", "4", "8", "10")} == {"1": "[0, 1]", "4": "[1, 0]", "8": "4", "10": "[1, 1]"}
+    assert len(got) == 10 and all(got[k].startswith(":") for k in ("2", "3", "5", "6", "7", "9"))
+    (tmp_path / "b.json").write_text('{\n"1": 11,\n"2: 12,\n"3": 13,\n"4": 14,\n"5": 15')
+    got = _members(spark, tmp_path / "b.json")
+    assert set(got) == {("1", "11"), (None, '"2: 12,\n'), ("3", "13"), ("4", "14"), ("5", ": 15")}
+    (tmp_path / "c.json").write_text("no object")
+    assert _members(spark, tmp_path / "c.json") == [(None, "no object")]
+    (tmp_path / "d.json").write_text(json.dumps({str(i): _vec((i,)) for i in range(9)})[:-200])
+    checked = V.load_class_map(JM.read_class_map_file(spark, str(tmp_path / "d.json")))
+    assert checked.rows.count() == 8 and [(r["node_key"], r["reason"]) for r in checked.quarantine.collect()] == [("8", "bad_value")]
