@@ -1,5 +1,8 @@
 """Batch assignment: bucket nodes by id, cut each bucket into id-ordered chunks.
 
+Only ids are ranked; a node's vectors stay where they are until the batch is
+joined to them.
+
 Ranking within a bucket is done without a window over the whole bucket: the
 rows are range-partitioned on (bucket, id) and sorted within partitions; each
 row's rank is its position in its partition plus the rows of its bucket in
@@ -48,7 +51,7 @@ def rank_within(df: DataFrame, group_col: str, order_col: str, num_partitions: i
 
 
 def assign_batches(nodes: DataFrame, batch_size: int = 512, num_buckets: int = 1) -> DataFrame:
-    """Add bucket, chunk, batch_id and batch_n to the (node_id, ...) rows.
+    """Add bucket, chunk, batch_id and batch_n to the (node_id, ...) rows; a node id stands in one row.
 
     bucket = node_id mod num_buckets taken non-negative; chunk = (rank - 1)
     div batch_size with rank by node_id within the bucket; batch_id = chunk *
@@ -57,22 +60,23 @@ def assign_batches(nodes: DataFrame, batch_size: int = 512, num_buckets: int = 1
     """
     if batch_size < 1 or num_buckets < 1:
         raise ValueError("batch_size and num_buckets must be positive")
-    with_bucket = nodes.withColumn("bucket", F.pmod(F.col("node_id"), F.lit(num_buckets)).cast("int"))
-    ranked = rank_within(with_bucket, "bucket", "node_id")
+    ids = nodes.select("node_id", F.pmod(F.col("node_id"), F.lit(num_buckets)).cast("int").alias("bucket"))
+    ranked = rank_within(ids, "bucket", "node_id")
     chunk = F.floor((F.col("rank") - 1) / batch_size).cast("bigint")
     batched = ranked.withColumn("chunk", chunk).withColumn(
         "batch_id", F.col("chunk") * num_buckets + F.col("bucket")
     )
     # Bucket sizes: one row per bucket, so the broadcast is bounded by num_buckets.
     sizes = batched.groupBy("bucket").agg(F.count(F.lit(1)).alias("_bucket_n"))
-    return (
+    batches = (
         batched.join(F.broadcast(sizes), "bucket")
         .withColumn(
             "batch_n",
             F.least(F.lit(batch_size), F.col("_bucket_n") - F.col("chunk") * batch_size).cast("int"),
         )
-        .drop("rank", "_bucket_n")
+        .select("node_id", "bucket", "chunk", "batch_id", "batch_n")
     )
+    return batches if nodes.columns == ["node_id"] else nodes.join(batches, "node_id")
 
 
 def batch_sizes(batched: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from nodelearn.sources.tables import read_table
 SKETCH_RSD = 0.02
 # Rank accuracy of the quantile sketch: relative error 1/accuracy of n.
 QUANTILE_ACCURACY = 10_000
+# A bucket of this many link records takes about 100 MB.
+LINKS_PER_BUCKET = 4_000_000
 
 
 def _graph(spark: SparkSession, data_dir: str) -> SplitGraph:
@@ -55,16 +57,21 @@ def symmetrize_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return _graph(spark, data_dir).symmetric_edges.select("split", "source", "target")
 
 
-def cluster_links_by_target(spark: SparkSession, data_dir: str, num_buckets: int = 64) -> DataFrame:
+def cluster_links_by_target(spark: SparkSession, data_dir: str, links_per_bucket: int = LINKS_PER_BUCKET) -> DataFrame:
     """The link table rewritten bucketed by target, returned as the bucketed table.
 
-    Reading the result back, a per-target aggregate or join plans no
-    exchange of link rows.
+    Reading the result back, a per-target aggregate or join plans no exchange of
+    link rows. The number of buckets follows from the number of links and is a
+    power of two, so that tables of different sizes still join bucket by bucket.
+    Links are dealt to the writing tasks by target, which gives a bucket few
+    files; only a bucket with a hot target is written by several tasks.
     """
     out = new_output_dir(spark, "links-by-target")
     name = "links_by_target_" + out.rsplit("-", 1)[-1]
+    links = _links(spark, data_dir)
+    num_buckets = 1 << (max(links.count() - 1, 0) // links_per_bucket).bit_length()
     (
-        _links(spark, data_dir)
+        links.hint("rebalance", num_buckets, "target")
         .write.mode("overwrite")
         .bucketBy(num_buckets, "target")
         .sortBy("target")

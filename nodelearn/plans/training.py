@@ -55,9 +55,10 @@ def export_design_table(
     write_table(quarantine_rows(graph), f"{out_dir}/quarantine", ["source_table"])
     graph = graph.with_node_table(f"{out_dir}/nodes")
     design = graph.undirected_design("train") if undirected else graph.design("train")
-    batched = assign_batches(design, batch_size, num_buckets)
+    # The split's ids alone are ranked, from the node table: no vector passes through that shuffle.
+    batches = assign_batches(graph.members.where(F.col("split") == "train").select("node_id"), batch_size, num_buckets)
     table = write_table(
-        batched.select("node_id", "x", "labels", "batch_id", "batch_n"), f"{out_dir}/design"
+        design.join(batches, "node_id").select("node_id", "x", "labels", "batch_id", "batch_n"), f"{out_dir}/design"
     )
     bad = table.where(
         (F.size("x") != INPUT_WIDTH) | (F.size("labels") != NUM_LABELS) | ~all_finite(F.col("x"))

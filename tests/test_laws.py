@@ -41,6 +41,15 @@ def test_links_clustered_by_target_keep_every_row(spark, sf01):
     assert files.where(F.col("count") > 1).count() == 0
 
 
+def test_buckets_grow_with_the_links(spark, sf01):
+    links = read_table(spark, sf01, "graph_links").count()
+    for share in (2, 9):
+        clustered = G.cluster_links_by_target(spark, sf01, links_per_bucket=links // share)
+        buckets = clustered.select(F.regexp_extract(F.input_file_name(), r"_(\d{5})\.", 1).alias("bucket"), "target")
+        assert share / 2 < buckets.select("bucket").distinct().count() <= 2 * share + 2
+        assert buckets.distinct().groupBy("target").count().where("count > 1").isEmpty()
+
+
 def test_reverse_twice_is_identity(spark, sf001):
     links = read_table(spark, sf001, "graph_links")
     twice = L.reverse_links(L.reverse_links(links))
