@@ -72,16 +72,19 @@ def design_rows(members: DataFrame, neighbors: DataFrame, split: str = "train")
     return split_design_rows(members, neighbors, (split,)).drop("split")
 
 
-def split_design_rows(members: DataFrame, neighbors: DataFrame, splits: tuple[str, ...]) -> DataFrame:
-    """Model inputs of several splits in one plan: split, node_id, x and labels, each split through its own edges."""
-    own = append_bias(members.where(F.col("split").isin(*splits))).select("split", "node_id", "f", "labels")
+def split_design_rows(members: DataFrame, neighbors: DataFrame, splits: tuple[str, ...], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Model inputs of several splits in one plan: split, node_id, x and labels, each split through its own edges.
+
+    ``keep`` names further columns of the members to pass through.
+    """
+    own = append_bias(members.where(F.col("split").isin(*splits))).select("split", "node_id", "f", "labels", *keep)
     nb = neighbors.where(F.col("split").isin(*splits))
     if len(splits) == 1:
         # One split: both sides hold only it, so node_id alone is the key.
         joined = own.join(nb.drop("split"), "node_id")
     else:
         joined = own.join(nb, ["split", "node_id"])
-    return joined.select("split", "node_id", F.concat("f", "m").alias("x"), "labels")
+    return joined.select("split", "node_id", F.concat("f", "m").alias("x"), "labels", *keep)
 
 
 def undirected_neighbors(

@@ -30,6 +30,11 @@ class SplitGraph:
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "SplitGraph":
         return cls(load_inputs(spark, data_dir))
 
+    @classmethod
+    def from_written_nodes(cls, spark: SparkSession, data_dir: str, path: str) -> "SplitGraph":
+        """The graph of ``data_dir`` built on the node table that ``with_node_table`` wrote to ``path``."""
+        return cls(load_inputs(spark, data_dir), {"nodes": spark.read.parquet(path)})
+
     @cached_property
     def tables(self) -> V.NodeTables:
         return V.assemble_nodes(self.inputs)

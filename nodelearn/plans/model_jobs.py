@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from nodelearn.operators import batching as Bt
 from nodelearn.operators import model as M
 from nodelearn.operators import neighbors as N
+from nodelearn.operators.links import distinct_pairs
 from nodelearn.plans import training as T
 from nodelearn.plans.graph import SplitGraph
+from nodelearn.plans.io import write_table
 from nodelearn.sources.tables import load_inputs
 from nodelearn.settings import (
+    NUM_FEATURES,
     NUM_LABELS,
     SINGLE_BIAS_WIDTH,
     init_weights,
@@ -185,10 +188,10 @@ def train_by_graph_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- evaluation --------------------------------------------------------------------------
 
-def split_scores(graph: SplitGraph, weights: np.ndarray, splits=("train", "val", "test")) -> DataFrame:
-    """split, node_id, labels and a for every node of the given splits, each through its own edges."""
-    design = N.split_design_rows(graph.members, graph.neighbors, tuple(splits))
-    return M.score(design, weights, keep=("split", "node_id", "labels"))
+def split_scores(graph: SplitGraph, weights: np.ndarray, splits=("train", "val", "test"), keep: tuple[str, ...] = ()) -> DataFrame:
+    """split, node_id, labels, ``keep`` and a for every node of the given splits, each through its own edges."""
+    design = N.split_design_rows(graph.members, graph.neighbors, tuple(splits), keep)
+    return M.score(design, weights, keep=("split", "node_id", "labels", *keep))
 
 
 def cell_metrics(scored: DataFrame, keys: list[str], floored: bool = False) -> DataFrame:
@@ -207,27 +210,25 @@ def cell_metrics(scored: DataFrame, keys: list[str], floored: bool = False) -> D
     )
 
 
-def _reuse_nodes(spark: SparkSession, data_dir: str, result: T.TrainResult) -> SplitGraph:
+def on_written_nodes(spark: SparkSession, data_dir: str, result: T.TrainResult) -> SplitGraph:
     """The graph of ``data_dir`` built on the node table a training run already wrote."""
-    return SplitGraph(load_inputs(spark, data_dir), {"nodes": spark.read.parquet(f"{result.out_dir}/nodes")})
+    return SplitGraph.from_written_nodes(spark, data_dir, f"{result.out_dir}/nodes")
 
 
-def _trained(spark: SparkSession, data_dir: str) -> tuple[SplitGraph, np.ndarray]:
+def trained_model(spark: SparkSession, data_dir: str) -> tuple[SplitGraph, np.ndarray]:
     result = T.train_full_batch(spark, data_dir)
-    return _reuse_nodes(spark, data_dir, result), result.final
+    return on_written_nodes(spark, data_dir, result), result.final
 
 
 def heldout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell loss and accuracy of the trained model on each split, through each split's own graph."""
-    graph, w = _trained(spark, data_dir)
+    graph, w = trained_model(spark, data_dir)
     return cell_metrics(split_scores(graph, w), ["split"])
 
 
 def predict_heldout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probabilities and predictions of the trained model for validation and test nodes, written once."""
-    from nodelearn.plans.io import write_table
-
-    graph, w = _trained(spark, data_dir)
+    graph, w = trained_model(spark, data_dir)
     scored = split_scores(graph, w, ("val", "test"))
     out = scored.select("split", "node_id", "a", M.predictions(F.col("a")).alias("pred"), "labels")
     table = write_table(out, f"{new_output_dir(spark, 'predictions')}/predictions", ["split"])
@@ -236,7 +237,7 @@ def predict_heldout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_label_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation performance of the trained model broken down by label."""
-    graph, w = _trained(spark, data_dir)
+    graph, w = trained_model(spark, data_dir)
     scored = split_scores(graph, w, ("val",))
     cells = scored.select(
         F.posexplode(
@@ -261,7 +262,7 @@ def per_label_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def heldout_after_random_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation loss and accuracy of the model trained from seeded random weights."""
     result = T.train_full_batch(spark, data_dir, weights=init_weights(RANDOM_SEED))
-    return cell_metrics(split_scores(_reuse_nodes(spark, data_dir, result), result.final, ("val",)), ["split"])
+    return cell_metrics(split_scores(on_written_nodes(spark, data_dir, result), result.final, ("val",)), ["split"])
 
 
 def sage_layer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,9 +275,36 @@ def heldout_by_graph_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per validation and test graph: nodes, floored-log loss and accuracy of the graph-by-graph model."""
     result = T.train_by_graph(spark, data_dir)
     w = result.final
-    graph = _reuse_nodes(spark, data_dir, result)
+    graph = on_written_nodes(spark, data_dir, result)
     parts = [
         M.score(graph.single_bias_design(s, same_graph=True).withColumn("split", F.lit(s)), w, keep=("split", "graph_id", "labels"))
         for s in ("val", "test")
     ]
     return cell_metrics(parts[0].unionByName(parts[1]), ["split", "graph_id"], floored=True)
+
+
+def heldout_per_graph_metrics_full_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per validation and test graph: loss and accuracy of the full-batch model, beside those of the graph-by-graph model."""
+    graph, w = trained_model(spark, data_dir)
+    scored = split_scores(graph, w, ("val", "test"), keep=("graph_id",)).where(F.col("graph_id").isNotNull())
+    full = cell_metrics(scored, ["split", "graph_id"])
+    by_graph = heldout_by_graph_metrics(spark, data_dir)
+    names = lambda kind: [F.col(c).alias(f"{kind}_{c}") for c in ("loss", "accuracy")]
+    return full.select("split", "graph_id", "nodes", *names("full_batch")).join(by_graph.select("split", "graph_id", *names("by_graph")), ["split", "graph_id"])
+
+
+def predict_unlabelled_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities and predictions of the trained model for nodes with features but no usable label entry, written once.
+
+    A node's neighbours are all nodes with features that link to it, labelled or
+    not and of any split.
+    """
+    result = T.train_full_batch(spark, data_dir)
+    tables = _graph(spark, data_dir).tables
+    known = write_table(tables.listed.rows.select("node_id").join(tables.features.rows, "node_id"), f"{result.out_dir}/known-nodes")
+    open_nodes = N.append_bias(known.join(tables.labels.rows, "node_id", "left_anti"))
+    links = load_inputs(spark, data_dir).graph_links.join(open_nodes.select(F.col("node_id").alias("target")), "target", "left_semi")
+    means = N.neighbor_mean(distinct_pairs(links), N.append_bias(known), NUM_FEATURES + 1, keys=())
+    design = N.attach_neighbors(open_nodes, means, NUM_FEATURES + 1, keys=())
+    scored = M.score(design.select("node_id", "in_degree", F.concat("f", "m").alias("x")), result.final, keep=("node_id", "in_degree"))
+    return write_table(scored.select("node_id", "in_degree", "a", M.predictions(F.col("a")).alias("pred")), f"{result.out_dir}/predictions")
