@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,10 @@ import pyarrow.compute as pc
 SPACES = "\\x09-\\x0d\\x1c-\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # Most words in each of the two generations of a cache; a word takes about 200 bytes.
 CACHE_WORDS, CACHE_WORDS_WITH_CASE = 400_000, 700_000
+# Words given to a tokenizer library as one text.
+WORDS_JOINED = 2_000
 # Inside a piece, tokens never span a Latin letter and the stop after it, nor a line break and the visible characters around it.
+# The stop after a word of ASCII letters, by far the most common case, needs no search.
 _ATOMS = re.compile(r"(?<=[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u017f])(?=[.,])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 
 
@@ -32,6 +36,14 @@ def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return values[np.arange(total) + np.repeat(starts - (ends - lengths), lengths)]
 
 
+def _atoms(piece: str) -> list[str]:
+    """The parts of a piece that are encoded independently of each other."""
+    word = piece[1:-1]
+    if piece[-1:] in (".", ",") and word.isascii() and word.isalpha():
+        return [piece[:-1], piece[-1]]
+    return _ATOMS.split(piece)
+
+
 class PieceSplitter:
     """Cuts texts into pieces that a tokenizer encodes independently of each other.
 
@@ -63,7 +75,7 @@ class PieceSplitter:
         first = np.asarray(parts.offsets)[:n] - parts.offsets[0].as_py()
         values = parts.flatten()
         codes = values.dictionary_encode()
-        code, words = np.asarray(codes.indices).astype(np.int64), codes.dictionary.to_pylist()
+        code, words = np.asarray(codes.indices).astype(np.int64), codes.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self.lower:
             words = [w.lower() if w.isascii() else w for w in words]
         pieces = [self.lead + w for w in words] if self.lead else words
@@ -83,41 +95,66 @@ class PieceSplitter:
 
 
 class PieceEncoder:
-    """Encodes Arrow text columns; ``encode`` maps a list of texts to their id lists."""
+    """Encodes Arrow text columns.
+
+    ``encode`` maps a list of texts to their id lists. Words of letters only are
+    given to it many at a time, joined by spaces; ``edge`` tells for every id
+    whether it begins a word, or with ``at_end`` whether it ends one, which is
+    how their ids are told apart again.
+    """
 
-    def __init__(self, split: PieceSplitter, encode: Callable[[list[str]], list[list[int]]], cache_words: int = CACHE_WORDS):
-        self.split, self.encode, self.cache_words = split, encode, cache_words
+    def __init__(
+        self, split: PieceSplitter, encode: Callable[[list[str]], list[list[int]]], edge: np.ndarray, at_end: bool = False, cache_words: int = CACHE_WORDS
+    ):
+        self.split, self.encode, self.edge, self.at_end, self.cache_words = split, encode, edge, at_end, cache_words
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def _learn(self, atoms: list[str]) -> None:
-        """Put the ids of all atoms into the recent cache."""
-        recent, older, new = self.recent, self.older, []
-        for p in atoms:
-            if p not in recent:
-                if p in older:
-                    recent[p] = older[p]
-                else:
-                    recent[p] = b""
-                    new.append(p)
-        for i in range(0, len(new), 20_000):
-            part = new[i : i + 20_000]
-            ids = self.encode(part)
-            count = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((x for one in ids for x in one), "<u2", int(count.sum())).tobytes()
-            at = np.r_[0, 2 * np.cumsum(count)].tolist()
-            for p, a, b in zip(part, at, at[1:]):
-                recent[p] = flat[a:b]
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word of letters, as 16-bit integers."""
+        out: list[bytes] = []
+        parts = [words[i : i + WORDS_JOINED] for i in range(0, len(words), WORDS_JOINED)]
+        between = "" if self.split.lead else " "
+        for part, ids in zip(parts, self.encode([between.join(p) for p in parts])):
+            flat = np.array(ids, "<u2")
+            cuts = np.flatnonzero(self.edge[flat]) + self.at_end
+            cuts = np.r_[0, cuts] if self.at_end else np.r_[cuts, len(flat)]
+            if len(cuts) != len(part) + 1 or cuts[0] or cuts[-1] != len(flat):
+                out += self._encode_each(part)
+                continue
+            data, at = flat.tobytes(), (2 * cuts).tolist()
+            out += [data[a:b] for a, b in zip(at, at[1:])]
+        return out
+
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        return [np.array(ids, "<u2").tobytes() for ids in self.encode(texts)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Put the ids of all pieces into the recent cache."""
+        recent, older, lead = self.recent, self.older, self.split.lead
+        new = list(dict.fromkeys(p for p in pieces if p not in recent))
+        for p in new:
+            if p in older:
+                recent[p] = older[p]
+        new = [p for p in new if p not in recent]
+        words = [p for p in new if p[len(lead) :].isalpha() and p.startswith(lead)]
+        recent.update(zip(words, self._encode_words(words)))
+        others = [p for p in new if p not in recent]
+        atoms = [_atoms(p) for p in others]
+        whole = [p for p, a in zip(others, atoms) if len(a) == 1]
+        for i in range(0, len(whole), 20_000):
+            recent.update(zip(whole[i : i + 20_000], self._encode_each(whole[i : i + 20_000])))
+        split = [(p, a) for p, a in zip(others, atoms) if len(a) > 1]
+        if split:
+            self._learn(list(chain.from_iterable(a for _, a in split)))
+            recent.update((p, b"".join([recent[x] for x in a])) for p, a in split)
 
     def _packed(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece as 16-bit integers."""
         if len(self.recent) > self.cache_words:
             self.older, self.recent = self.recent, {}
-        split = {i: atoms for i, p in enumerate(pieces) if not p[1:].isalpha() and len(atoms := _ATOMS.split(p)) > 1}
-        self._learn([p for i, p in enumerate(pieces) if i not in split])
-        self._learn([atom for atoms in split.values() for atom in atoms])
-        recent = self.recent
-        return [b"".join([recent[a] for a in split[i]]) if i in split else recent[p] for i, p in enumerate(pieces)]
+        self._learn(pieces)
+        return list(map(self.recent.__getitem__, pieces))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts in order, and the number of ids of each text."""
@@ -138,17 +175,32 @@ def _library(path: str):
     return tok, lambda texts: [e.ids for e in tok.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def _ids_where(tok, holds: Callable[[str], bool]) -> np.ndarray:
+    """A mask over all ids, true where a condition holds for the token's spelling."""
+    mask = np.zeros(tok.get_vocab_size(), bool)
+    mask[[i for token, i in tok.get_vocab().items() if holds(token)]] = True
+    return mask
+
+
 @lru_cache(maxsize=4)
 def byte_level_encoder(path: str) -> PieceEncoder:
     """Encoder of a byte-level BPE file, where a word carries the space before it."""
     tok, encode = _library(path)
     marks = [t.content for t in tok.get_added_tokens_decoder().values()]
+    edge = _ids_where(tok, lambda token: token.startswith("Ġ"))  # a space, as the file spells it
     split = PieceSplitter(" ", f"[{SPACES}] | [{SPACES}]", f"(?<=[^{SPACES}])(?= [^{SPACES}])", marks)
-    return PieceEncoder(split, encode, CACHE_WORDS_WITH_CASE)
+    return PieceEncoder(split, encode, edge, cache_words=CACHE_WORDS_WITH_CASE)
 
 
 @lru_cache(maxsize=4)
 def word_end_encoder(path: str) -> PieceEncoder:
     """Encoder of a BPE file that drops white space, so that every space ends a word."""
     tok, encode = _library(path)
-    return PieceEncoder(PieceSplitter("", whole=[t.content for t in tok.get_added_tokens_decoder().values()], lower=True), encode)
+    split = PieceSplitter("", whole=[t.content for t in tok.get_added_tokens_decoder().values()], lower=True)
+    return PieceEncoder(split, encode, _ids_where(tok, lambda token: token.endswith("</w>")), at_end=True)
+
+
+def forget_encoders() -> None:
+    """Free the tokenizers and caches that earlier jobs left in this process; Spark keeps its Python workers between jobs."""
+    byte_level_encoder.cache_clear()
+    word_end_encoder.cache_clear()

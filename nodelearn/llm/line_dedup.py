@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nodelearn.llm.batches import parts_by_bytes
 from nodelearn.llm.storage import stored
 from nodelearn.llm.words import VISIBLE, grams, hash_words
 
@@ -36,18 +37,16 @@ def hash_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.nd
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(0, batch.num_rows, 2_000):
-            part = batch.slice(i, 2_000)
-            _, hashes, size, count = hash_lines(part.column(2))
-            offsets = pa.array(np.r_[0, np.cumsum(count)].astype(np.int32))
-            lines = pa.StructArray.from_arrays([pa.array(hashes), pa.array(size)], ["line", "words"])
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.ListArray.from_arrays(offsets, lines)], ["id", "site", "lines"])
+    for part in parts_by_bytes(batches, 2):
+        _, hashes, size, count = hash_lines(part.column(2))
+        offsets = pa.array(np.r_[0, np.cumsum(count)].astype(np.int32))
+        lines = pa.StructArray.from_arrays([pa.array(hashes), pa.array(size)], ["line", "words"])
+        yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.ListArray.from_arrays(offsets, lines)], ["id", "site", "lines"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rebuild each text without the lines in its list; the other columns pass through."""
-    for batch in batches:
+    for batch in parts_by_bytes(batches, 0):
         texts, drop = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         removed = np.zeros(batch.num_rows, np.int64)
         at = np.array([i for i, d in enumerate(drop) if d and texts[i]], np.int64)
@@ -61,10 +60,11 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(removed), *batch.columns[2:]], ["text", "removed", *batch.schema.names[2:]])
 
 
-def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source") -> DataFrame:
+def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source", count_col: str = "removed_lines") -> DataFrame:
     """Remove lines that many sites share, and long lines that any documents share, but for the document with the smallest id.
 
-    Returns the columns of ``docs`` with the text rewritten, and removed_lines.
+    Returns the columns of ``docs`` with the text rewritten, and ``count_col``, the
+    number of its removed lines, in place of any column of that name.
     A line is shared if it stands on LEAST_SITES or more distinct sites or, with
     more than LONG_WORDS words, in two or more documents. Lines are equal if
     their words are, whatever the case of A-Z and the white space between. Lines
@@ -101,8 +101,9 @@ def remove_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     dropped = shared.join(boilerplate, "line").where(~F.col("id").eqNullSafe(F.col("keeper")))
     dropped = dropped.groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_drop"))
 
-    others = [c for c in docs.columns if c != text_col]
+    kept = [c for c in docs.columns if c != count_col]
+    others = F.struct(F.lit(0).alias("place"), *(docs[f"`{c}`"].alias(f"c{i}") for i, c in enumerate(kept) if c != text_col))
     rows = docs.join(dropped, docs[id_col].eqNullSafe(dropped["_id"]), "left")
-    rows = rows.select(docs[text_col].cast("string").alias("text"), F.col("_drop").alias("drop"), F.struct(*(docs[c] for c in others)).alias("others"))
+    rows = rows.select(docs[text_col].cast("string").alias("text"), dropped["_drop"].alias("drop"), others.alias("others"))
     out = rows.mapInArrow(_remove, f"text string, removed long, others {rows.schema['others'].dataType.simpleString()}")
-    return out.select(*(F.col("text").alias(c) if c == text_col else F.col("others")[c].alias(c) for c in docs.columns), F.col("removed").alias("removed_lines"))
+    return out.select(*(F.col("text" if c == text_col else f"others.c{i}").alias(c) for i, c in enumerate(kept)), F.col("removed").alias(count_col))

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nodelearn.llm.batches import parts_by_bytes
 from nodelearn.llm.encoding import word_end_encoder
 from nodelearn.llm.storage import stored
 
@@ -54,13 +55,11 @@ def plan_packs(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[t
 def _encode(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_end_encoder(path)
-        for batch in batches:
-            for i in range(0, batch.num_rows, 2_000):
-                part = batch.slice(i, 2_000)
-                flat, count = encoder(part.column(1))
-                flat, ends = np.insert(flat, np.cumsum(count), end_id), np.cumsum(count + 1)
-                ids = [flat[b - n - 1 : b].tobytes() for n, b in zip(count, ends)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(count + 1), pa.array(ids, pa.binary())], ["id", "n", "ids"])
+        for part in parts_by_bytes(batches, 1, 8 << 20):
+            flat, count = encoder(part.column(1))
+            flat, ends = np.insert(flat, np.cumsum(count), end_id), np.cumsum(count + 1)
+            ids = [flat[b - n - 1 : b].tobytes() for n, b in zip(count, ends)]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(count + 1), pa.array(ids, pa.binary())], ["id", "n", "ids"])
 
     return run
 

@@ -11,21 +11,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nodelearn.llm.batches import parts_by_bytes
+from nodelearn.llm.encoding import forget_encoders
 from nodelearn.llm.words import VISIBLE, hash_words
 
 PASSAGE_BYTES = 512
-# Most labelled documents that a classifier is fitted on, half of them of each label if there are enough.
-TRAINING_DOCUMENTS = 3000
+# Passages described at a time: memory stays bounded however long a text is.
+BLOCK_PASSAGES = 2_048
+# Most labelled documents that a classifier is fitted on, half of them of each label if there are enough,
+# and most passages of each, evenly spread over its text.
+TRAINING_DOCUMENTS, TRAINING_PASSAGES = 3_000, 256
 GOOD = 0.7
+# Words are counted in this many groups, by their hash.
+WORD_GROUPS = 128
 
-# Kinds of characters; a passage is described by how often each kind follows each other.
+# Kinds of characters; a passage is described by its words and by how often each kind follows each other.
 _KINDS = ["\n\r\t\v\f", " ", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,", "'\"()-:;", "!?"]
 _CLASS = np.full(256, len(_KINDS), np.int64)
 _CLASS[128:] = len(_KINDS) + 1
 for _k, _characters in enumerate(_KINDS):
     _CLASS[list(_characters.encode())] = _k
 _CLASSES = len(_KINDS) + 2
-FEATURES = _CLASSES**2 + 2
+FEATURES = _CLASSES**2 + 2 + WORD_GROUPS
 
 
 def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -35,25 +42,29 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if not n:
         return np.zeros((0, FEATURES), np.float32), np.zeros(0, np.int64)
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + n + 1]
-    size = np.diff(ends)
-    count = np.maximum(1, -(-size // PASSAGE_BYTES))
+    count = np.maximum(1, -(-np.diff(ends) // PASSAGE_BYTES))
     owner = np.repeat(np.arange(n), count)
     start = ends[:-1][owner] + PASSAGE_BYTES * (np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count))
-    bounds = np.r_[start, ends[-1]]
-    length = np.diff(bounds)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
-    kind = _CLASS[data]
-    passage = np.repeat(np.arange(len(owner)), length)
+    bounds, data = np.r_[start, ends[-1]], texts.buffers()[2] or pa.py_buffer(b"")
+    blocks = range(0, len(owner), BLOCK_PASSAGES)
+    return np.concatenate([_describe(data, bounds[i : i + BLOCK_PASSAGES + 1]) for i in blocks]), count
+
+
+def _describe(data: pa.Buffer, bounds: np.ndarray) -> np.ndarray:
+    """Features of adjoining passages, given where in the data they begin and end."""
+    n, length = len(bounds) - 1, np.diff(bounds)
+    kind, passage = _CLASS[np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]], np.repeat(np.arange(n), length)
     pairs = passage[1:] * _CLASSES**2 + kind[:-1] * _CLASSES + kind[1:]
-    pairs = np.bincount(pairs[passage[1:] == passage[:-1]], minlength=len(owner) * _CLASSES**2).reshape(len(owner), -1)
-    pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(owner), [None, pa.py_buffer(bounds), texts.buffers()[2] or pa.py_buffer(b"")])
-    words = hash_words(pieces, VISIBLE)
+    pairs = np.bincount(pairs[passage[1:] == passage[:-1]], minlength=n * _CLASSES**2).reshape(n, -1)
+    words = hash_words(pa.LargeBinaryArray.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(bounds), data]), VISIBLE)
     many = np.diff(words.first)
-    key = np.sort(np.repeat(np.arange(len(owner)), many) << 40 | (words.hashes >> np.uint64(24)).astype(np.int64))
-    distinct = np.bincount(key[np.diff(key, prepend=-1) != 0] >> 40, minlength=len(owner))
+    holder, code = np.repeat(np.arange(n), many), words.hashes.view(np.int64)
+    groups = np.bincount(holder * WORD_GROUPS + code % WORD_GROUPS, minlength=n * WORD_GROUPS).reshape(n, -1)
+    key = np.sort(holder << 40 | (words.hashes >> np.uint64(24)).astype(np.int64))
+    distinct = np.bincount(key[np.diff(key, prepend=-1) != 0] >> 40, minlength=n)
     some, letters = np.maximum(many, 1), np.maximum(length, 1)
     extra = np.stack([distinct / some, np.log1p(length / some)], axis=1)
-    return np.hstack([np.sqrt(pairs / letters[:, None]), extra]).astype(np.float32), count
+    return np.hstack([np.sqrt(pairs / letters[:, None]), extra, np.sqrt(groups / some[:, None])]).astype(np.float32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -116,9 +127,10 @@ class PassageClassifier:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in parts_by_bytes(batches, 1):
         x, count = encode_passages(batch.column(1))
-        packed = [p.tobytes() for p in np.split(x, np.cumsum(count)[:-1])] if len(count) else []
+        own = np.split(x, np.cumsum(count)[:-1])
+        packed = [p[np.unique(np.linspace(0, len(p) - 1, TRAINING_PASSAGES).astype(int))].tobytes() for p in own]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["label", "passages"])
 
 
@@ -140,22 +152,26 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     return PassageClassifier.fit(np.concatenate(bags), np.array([len(b) for b in bags]), rows["label"].to_numpy())
 
 
-def score_quality(docs: DataFrame, model: PassageClassifier | None, text_col: str = "text") -> DataFrame:
-    """Add the column quality_score, from 0 to 1, to every row; only the text is looked at.
+def score_quality(docs: DataFrame, model: PassageClassifier | None, text_col: str = "text", score_col: str = "quality_score") -> DataFrame:
+    """Add ``score_col``, from 0 to 1, to every row; only the text is looked at.
 
-    Texts that are null or blank score 0. Without a model all others score 1,
-    so that nothing is rejected for want of labels.
+    A column that already has this name is replaced. Texts that are null or blank
+    score 0. Without a model all others score 1, so that nothing is rejected for
+    want of labels. The rows pass through Python once, a few megabytes at a time.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, batch.num_rows, 1_000):
-                part = batch.slice(i, 1_000)
-                texts = pc.fill_null(part.column(0), "")
-                score = np.ones(part.num_rows) if model is None else model.score(*encode_passages(texts)).astype(np.float64)
-                score[np.asarray(pc.match_substring_regex(texts, r"^\s*$"))] = 0
-                yield pa.RecordBatch.from_arrays([pa.array(score), part.column(1)], ["score", "row"])
-
-    rows = docs.select(F.col(text_col).cast("string").alias("text"), F.struct("*").alias("row"))
-    scored = rows.mapInArrow(run, f"score double, row {rows.schema['row'].dataType.simpleString()}")
-    return scored.select(*(F.col("row")[c].alias(c) for c in docs.columns), F.col("score").alias("quality_score"))
+        forget_encoders()
+        for part in parts_by_bytes(batches, 0):
+            texts = pc.fill_null(part.column(0), "")
+            score = np.ones(part.num_rows) if model is None else model.score(*encode_passages(texts)).astype(np.float64)
+            score[np.asarray(pc.match_substring_regex(texts, r"^\s*$"))] = 0
+            yield pa.RecordBatch.from_arrays([pa.array(score), *part.columns], ["score", "text", "others"])
+
+    kept = [c for c in docs.columns if c != score_col]
+    others = F.struct(F.lit(0).alias("place"), *(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept) if c != text_col))
+    rows = docs.select(F.col(text_col).cast("string").alias("text"), others.alias("others"))
+    scored = rows.mapInArrow(run, f"score double, text string, others {rows.schema['others'].dataType.simpleString()}")
+    text = F.col("text").cast(docs.schema[text_col].dataType)
+    columns = [text.alias(c) if c == text_col else F.col(f"others.c{i}").alias(c) for i, c in enumerate(kept)]
+    return scored.select(*columns, F.col("score").alias(score_col))

@@ -16,3 +16,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores put after it until no column of ``df`` has it, in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

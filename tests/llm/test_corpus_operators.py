@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_boilerplate
+from corpus_pipeline import drop_boilerplate, keep_good
 from nodelearn.llm import near_duplicates, personal_data, secrets
 from nodelearn.llm.components import connected_components
 from nodelearn.llm.decontamination import benchmark_overlap
@@ -25,10 +25,10 @@ from nodelearn.llm.line_dedup import remove_boilerplate
 from nodelearn.llm.near_duplicates import near_duplicate_groups
 from nodelearn.llm.neighbours import nearest_vectors
 from nodelearn.llm.packing import pack_sequences, plan_packs
-from nodelearn.llm.quality import fit_quality, score_quality
+from nodelearn.llm.quality import BLOCK_PASSAGES, PASSAGE_BYTES, encode_passages, fit_quality, score_quality
 from nodelearn.llm.queries import tokenizer
 from nodelearn.llm.token_counts import TokenCounter, count_tokens
-from nodelearn.llm.token_index import WaveletMatrix, index_corpus
+from nodelearn.llm.token_index import BLOCK, WaveletMatrix, index_corpus, open_shard, pack_shard
 
 # Columns that clash with names the operators use inside.
 SCHEMA = "doc_id long, text string, source string, id long, row string, words int"
@@ -77,6 +77,32 @@ def test_wavelet_matrix_answers_access_rank_and_select():
         assert wavelet.count(token, 1003) == (ids[:1003] == token).sum()
 
 
+def test_lookups_read_only_the_blocks_they_need():
+    ids = np.random.default_rng(1).integers(0, 50_000, 5 * BLOCK + 77).astype(np.uint16)
+    lengths = np.array([3 * BLOCK - 9, 40, 0, len(ids) - 3 * BLOCK - 31])
+    content, read = pack_shard(np.arange(4), lengths, ids), []
+
+    def read_at(size: int, offset: int) -> bytes:
+        read.append(size)
+        return content[offset : offset + size]
+
+    shard, places = open_shard(read_at), {}
+    for i, token in enumerate(ids.tolist()):
+        places.setdefault(token, []).append(i)
+    for lookup, expected, most in [
+        (lambda: shard.tokens.access(4 * BLOCK + 5), ids[4 * BLOCK + 5], 16),
+        (lambda: shard.tokens.count(int(ids[9])), len(places[int(ids[9])]), 32),
+        (lambda: shard.tokens.select(int(ids[9]), 0), places[int(ids[9])][0], 48),
+        (lambda: shard.document(1).tolist(), ids[lengths[0] : lengths[0] + 40].tolist(), 16 * 40),
+        (lambda: shard.document(2).tolist(), [], 0),
+        (lambda: shard.tokens.occurrences(50_001), [], 32),
+    ]:
+        read.clear()
+        assert lookup() == expected and len(read) <= most and sum(read) < len(content)
+    with pytest.raises(IndexError):
+        shard.tokens.access(len(ids))
+
+
 def test_token_index_round_trip(spark):
     from tokenizers import Tokenizer
 
@@ -337,3 +363,24 @@ def test_null_and_repeated_ids(spark):
     for out in (benchmark_overlap(docs, bench), personal_data.find_disclosures(docs), secrets.scan_secrets(docs), remove_boilerplate(docs), score_quality(docs, None),
                 count_tokens(docs, tokenizer("piece_bpe_32k.model")), index_corpus(docs, tokenizer("byte_bpe_50k.json")), pack_sequences(docs, tokenizer("word_bpe_49k.json"))):
         assert out.count() == 5
+
+
+def test_own_columns_may_have_the_names_of_results(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(60)
+    extra = docs.withColumns({c: F.lit(7) for c in ("quality_score", "removed_lines", "_drop", "_id", "others", "score", "c0")})
+    columns = set(extra.columns)
+    for stage in (keep_good, drop_boilerplate):
+        out = stage(spark, extra, sf001)
+        assert out.columns == extra.columns and 0 < out.count() <= 60
+        assert {tuple(r)[-7:] for r in out.collect()} == {(7,) * 7}
+    for out, name in ((score_quality(extra, None), "quality_score"), (remove_boilerplate(extra), "removed_lines")):
+        assert set(out.columns) == columns and len(out.columns) == len(columns) and out.where(F.col(name) == 7).isEmpty()
+
+
+def test_passages_are_described_alike_in_blocks_of_any_size():
+    long_text = "".join(f"Word{i % 91} and, more {i}.\n" for i in range(BLOCK_PASSAGES * 30))
+    texts = pa.array(["short", None, long_text, "é" * 700])
+    together, count = encode_passages(texts)
+    assert count.tolist() == [1, 1, -(-len(long_text) // PASSAGE_BYTES), 3] and len(together) > BLOCK_PASSAGES
+    piece = long_text.encode()[PASSAGE_BYTES * BLOCK_PASSAGES :][:PASSAGE_BYTES].decode()
+    assert np.array_equal(together[2 + BLOCK_PASSAGES], encode_passages(pa.array([piece]))[0][0])
