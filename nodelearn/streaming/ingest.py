@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nodelearn.functions.parsing import label_bits, label_vector, node_id_from_key
-from nodelearn.streaming.keyed_table import read_latest, upsert_batch
+from nodelearn.streaming.keyed_table import create_table, read_latest, upsert_batch
 
 EDGES_SCHEMA = "source bigint, target bigint, copies bigint, first_recorded timestamp"
 IN_DEGREE_SCHEMA = "node_id bigint, in_degree bigint"
@@ -67,9 +67,11 @@ def _start(df: DataFrame, out_dir: str, name: str, available_now: bool, **sink)
     return writer.outputMode("append").format("parquet").option("path", sink["path"]).start()
 
 
-def _upserter(table_path: str):
+def _upserter(stream: DataFrame, table_path: str, keys: list[str], schema: str):
+    create_table(stream.sparkSession, table_path)
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, table_path, batch_id)
+        upsert_batch(batch, table_path, batch_id, keys, schema)
 
     return run
 
@@ -90,7 +92,7 @@ def ingest_links(links: DataFrame, out_dir: str, available_now: bool = True) ->
         out_dir,
         [
             _start(quarantine, out_dir, "link_quarantine", available_now, path=f"{out_dir}/quarantine"),
-            _start(edges, out_dir, "edges", available_now, foreach_batch=_upserter(f"{out_dir}/edges")),
+            _start(edges, out_dir, "edges", available_now, foreach_batch=_upserter(edges, f"{out_dir}/edges", ["source", "target"], EDGES_SCHEMA)),
         ],
     )
 
@@ -108,7 +110,7 @@ def track_in_degree(links: DataFrame, out_dir: str, available_now: bool = True)
         .groupBy(F.col("target").alias("node_id"))
         .agg(F.count(F.lit(1)).alias("in_degree"))
     )
-    return StreamRun(out_dir, [_start(counts, out_dir, "in_degree", available_now, foreach_batch=_upserter(f"{out_dir}/in_degree"))])
+    return StreamRun(out_dir, [_start(counts, out_dir, "in_degree", available_now, foreach_batch=_upserter(counts, f"{out_dir}/in_degree", ["node_id"], IN_DEGREE_SCHEMA))])
 
 
 def in_degrees(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -132,8 +134,8 @@ def count_daily_links(links: DataFrame, out_dir: str, available_now: bool = True
     return StreamRun(
         out_dir,
         [
-            _start(days, out_dir, "days", available_now, foreach_batch=_upserter(f"{out_dir}/days")),
-            _start(pairs, out_dir, "first_seen", available_now, foreach_batch=_upserter(f"{out_dir}/first_seen")),
+            _start(days, out_dir, "days", available_now, foreach_batch=_upserter(days, f"{out_dir}/days", ["day"], DAYS_SCHEMA)),
+            _start(pairs, out_dir, "first_seen", available_now, foreach_batch=_upserter(pairs, f"{out_dir}/first_seen", ["source", "target"], PAIRS_SCHEMA)),
         ],
     )
 
@@ -173,7 +175,7 @@ def ingest_class_map(entries: DataFrame, out_dir: str, available_now: bool = Tru
         out_dir,
         [
             _start(bad, out_dir, "label_quarantine", available_now, path=f"{out_dir}/quarantine"),
-            _start(state, out_dir, "labels", available_now, foreach_batch=_upserter(f"{out_dir}/labels")),
+            _start(state, out_dir, "labels", available_now, foreach_batch=_upserter(state, f"{out_dir}/labels", ["node_id"], LABEL_STATE_SCHEMA)),
         ],
     )
 

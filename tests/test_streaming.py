@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from nodelearn.operators import links as L
@@ -10,6 +11,7 @@ from nodelearn.plans import stream_jobs as ST
 from nodelearn.settings import new_output_dir
 from nodelearn.sources.tables import GRAPH_LINKS_SCHEMA, read_table
 from nodelearn.streaming import ingest as S
+from nodelearn.streaming import keyed_table as K
 from tests.helpers import assert_same_rows, spark_rows
 
 
@@ -65,3 +67,20 @@ def test_restart_over_many_batches(spark, sf001):
     assert_same_rows(spark_rows(S.in_degrees(spark, out)), spark_rows(deg), ["node_id"])
     nulls = links.where(F.col("target").isNull()).count()
     assert spark.read.parquet(f"{out}/quarantine").count() == nulls
+
+
+def test_old_batches_are_merged_and_no_longer_read(spark, monkeypatch):
+    monkeypatch.setattr(K, "BATCHES_PER_MERGE", 3)
+    path, schema, expected = f"{new_output_dir(spark, 'keyed')}/t", "k bigint, v string", {}
+    with pytest.raises(FileNotFoundError):
+        K.read_latest(spark, path, ["k"], schema)
+    K.create_table(spark, path)
+    assert K.read_latest(spark, path, ["k"], schema).count() == 0
+    for batch in [0, 1, 2, 2, 3, 4, 5, 6, 6]:  # some batches are replayed after their merge
+        rows = [(k, f"{batch}") for k in range(batch, 12, batch + 1)]
+        K.upsert_batch(spark.createDataFrame(rows, schema), path, batch, ["k"], schema)
+        expected |= dict(rows)
+        latest = K.read_latest(spark, path, ["k"], schema)
+        assert {r["k"]: r["v"] for r in latest.collect()} == expected
+    folders = {f.split("/t/")[1].rsplit("/", 1)[0] for f in latest.inputFiles()}
+    assert folders == {"base/epoch=1", "changes/epoch=2/batch=6"}
