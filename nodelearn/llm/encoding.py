@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 # Every character that any of the libraries treats as white space.
 SPACES = "\\x09-\\x0d\\x1c-\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # Most words in each of the two generations of a cache; a word takes about 200 bytes.
-CACHE_WORDS, CACHE_WORDS_WITH_CASE = 400_000, 700_000
+CACHE_WORDS, CACHE_WORDS_WITH_CASE = 250_000, 400_000
 # Words given to a tokenizer library as one text.
 WORDS_JOINED = 2_000
 # Inside a piece, tokens never span a Latin letter and the stop after it, nor a line break and the visible characters around it.

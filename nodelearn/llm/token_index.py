@@ -245,7 +245,7 @@ def write_token_shards(
             _write_file(folder, name, pack_shard(np.concatenate(owners), np.concatenate(lengths), np.concatenate(ids)))
             return pa.RecordBatch.from_pydict({"file": [name], "part": [part], "number": [number], "tokens": [held]})
 
-        for rows in parts_by_bytes(batches, 1, 8 << 20):
+        for rows in parts_by_bytes(batches, 1):
             flat, count = encoder(rows.column(1))
             flat, count = np.insert(flat, np.cumsum(count), end_id), count + 1
             full = (held + np.cumsum(count)) // shard_tokens
