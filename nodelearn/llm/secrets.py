@@ -30,12 +30,17 @@ NAME_WEIGHTS = {
 THRESHOLD = 4.0
 _PLACEHOLDER = re.compile(r"(?i)\$\{|\{\{|<[^>]*>|^%|x{4}|\*{3}|\.{3}|change.?me|example|placeholder|your[-_]|^(none|null|true|false|undefined)$")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-# name, operator and value of an assignment, a mapping entry or a configuration line
+_DOUBLE, _SINGLE = r"""(?:[^"\\\n]|\\.)*+""", r"""(?:[^'\\\n]|\\.)*+"""
+# name, type, operator and value of an assignment, a mapping entry or a configuration line
 _PAIR = re.compile(
-    r"""(?<![\w.-])(?P<quote>["']?)(?P<name>[A-Za-z_][\w.-]*+)(?P=quote)\]?[ \t]*+(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+"""
-    r"""(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|(?P<bare>[^\s,;"'(){}\[\]<>]++))""",
-    re.A,
+    r"""(?<![\w.-])(?P<quote>["']?)(?P<name>[A-Za-z_][\w.-]*+)(?P=quote)\]?"""
+    r"""(?:[ \t]*+:[ \t]*+[A-Za-z_][\w.]*+(?:\[[^\]\n]*+\])?[ \t]*+(?==))?[ \t]*+(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+"""
+    r"""(?:(?:[bBrRuUfF]{1,2}(?=["']))?(?:(?P<fence>\"{3}|'{3})(?P<block>.*?)(?P=fence)|"(?P<double>""" + _DOUBLE + """)"|'(?P<single>""" + _SINGLE + r""")')"""
+    r"""|(?P<bare>[^\s,;"'(){}\[\]<>]++))""",
+    re.A | re.S,
 )
+# A further part of a value that is put together with +, on the same line or the next
+_MORE = re.compile(r"""[ \t]*+\\?\n?[ \t]*+\+[ \t]*+\\?\n?[ \t]*+[bBrRuUfF]{0,2}(?:"(?P<double>""" + _DOUBLE + """)"|'(?P<single>""" + _SINGLE + """)')""")
 
 
 def name_score(name: str) -> float:
@@ -53,17 +58,26 @@ def literal_score(value: str) -> float:
     return entropy / 2 + kinds / 2
 
 
+def _value(text: str, pair: re.Match) -> tuple[tuple[int, int], str]:
+    """Where the literal of an assignment lies, from its first part to its last, and what it says."""
+    kind = next(k for k in ("block", "double", "single", "bare") if pair[k] is not None)
+    (start, end), value = pair.span(kind), pair[kind]
+    if kind == "block":
+        return (start + len(value) - len(value.lstrip()), end - len(value) + len(value.rstrip())), value.strip()
+    at = pair.end()
+    while kind != "bare" and (more := _MORE.match(text, at)):
+        part = "double" if more["double"] is not None else "single"
+        value, end, at = value + more[part], more.end(part), more.end()
+    return (start, end), value
+
+
 def sensitive_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through names that stand for them."""
-    constants: dict[str, tuple[int, int]] = {}
+    constants: dict[str, tuple[tuple[int, int], str]] = {}
     found = set()
     for m in _PAIR.finditer(text):
-        group = "double" if m["double"] is not None else "single" if m["single"] is not None else "bare"
-        span = m.span(group)
-        if group == "bare" and m["bare"] in constants:
-            span = constants[m["bare"]]
-        constants[m["name"]] = span
-        score, literal = name_score(m["name"]), literal_score(text[slice(*span)])
+        span, value = constants[m["name"]] = constants.get(m["bare"]) or _value(text, m)
+        score, literal = name_score(m["name"]), literal_score(value)
         if score > 0 and literal > 0 and score + literal >= THRESHOLD:
             found.add(span)
     return sorted(found)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -258,6 +259,29 @@ def test_secrets_equal_plain_patterns_and_follow_names(spark):
     assert [s.kind for s in out[0].spans] == ["literal"] and out[1].spans == out[2].spans == []
 
 
+def test_secrets_are_read_in_every_form_of_assignment():
+    # All values are made up for the test.
+    value = "q8Zr2LmX9vKt4Bn7"
+    for line, found in [
+        (f'password: str = "{value}"', value),
+        (f"passphrase: Optional[str]='{value}'", value),
+        (f'SECRET = b"{value}"', value),
+        (f"private_key = rb'{value}'", value),
+        (f'private_key = """\n{value}\n"""', value),
+        ('passphrase = "q8Zr2LmX" + "9vKt4Bn7"', 'q8Zr2LmX" + "9vKt4Bn7'),
+        ("passphrase = 'q8Zr' + \\\n  'x2Lm9vKt'\nother = 'a'", "q8Zr' + \\\n  'x2Lm9vKt"),
+        (f'base = "{value}"\nconfig["secret"] = base', value),
+        (f"secret => {value}, x", value),
+        (f'title: str = "{value}"', None),
+        ('password: str = ""', None),
+        ('secret = """ two words """', None),
+    ]:
+        assert [line[a:b] for a, b in secrets.sensitive_literals(line)] == ([found] if found else []), line
+    start = time.perf_counter()
+    secrets.sensitive_literals('x = """' + 'secret: str = "a" + ' * 50_000)
+    assert time.perf_counter() - start < 20
+
+
 def test_every_sensitive_name_is_read_without_other_telling_words(spark):
     names = [n for n, weight in secrets.NAME_WEIGHTS.items() if weight > 0]
     value = "q8Zr2LmX9vKt4Bn7Wc5Yd1Hs6Jf3Gp0T"  # made up for the test
