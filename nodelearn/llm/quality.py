@@ -22,17 +22,15 @@ BLOCK_PASSAGES = 2_048
 # and most passages of each, evenly spread over its text.
 TRAINING_DOCUMENTS, TRAINING_PASSAGES = 3_000, 256
 GOOD = 0.7
-# Words are counted in this many groups, by their hash.
-WORD_GROUPS = 128
 
-# Kinds of characters; a passage is described by its words and by how often each kind follows each other.
+# Kinds of characters; a passage is described by how often each kind follows each other.
 _KINDS = ["\n\r\t\v\f", " ", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", ".,", "'\"()-:;", "!?"]
 _CLASS = np.full(256, len(_KINDS), np.int64)
 _CLASS[128:] = len(_KINDS) + 1
 for _k, _characters in enumerate(_KINDS):
     _CLASS[list(_characters.encode())] = _k
 _CLASSES = len(_KINDS) + 2
-FEATURES = _CLASSES**2 + 2 + WORD_GROUPS
+FEATURES = _CLASSES**2 + 2
 
 
 def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,13 +56,11 @@ def _describe(data: pa.Buffer, bounds: np.ndarray) -> np.ndarray:
     pairs = np.bincount(pairs[passage[1:] == passage[:-1]], minlength=n * _CLASSES**2).reshape(n, -1)
     words = hash_words(pa.LargeBinaryArray.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(bounds), data]), VISIBLE)
     many = np.diff(words.first)
-    holder, code = np.repeat(np.arange(n), many), words.hashes.view(np.int64)
-    groups = np.bincount(holder * WORD_GROUPS + code % WORD_GROUPS, minlength=n * WORD_GROUPS).reshape(n, -1)
-    key = np.sort(holder << 40 | (words.hashes >> np.uint64(24)).astype(np.int64))
+    key = np.sort(np.repeat(np.arange(n), many) << 40 | (words.hashes >> np.uint64(24)).astype(np.int64))
     distinct = np.bincount(key[np.diff(key, prepend=-1) != 0] >> 40, minlength=n)
     some, letters = np.maximum(many, 1), np.maximum(length, 1)
     extra = np.stack([distinct / some, np.log1p(length / some)], axis=1)
-    return np.hstack([np.sqrt(pairs / letters[:, None]), extra, np.sqrt(groups / some[:, None])]).astype(np.float32)
+    return np.hstack([np.sqrt(pairs / letters[:, None]), extra]).astype(np.float32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
