@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_boilerplate, keep_good
 from nodelearn.llm import near_duplicates, personal_data, secrets
 from nodelearn.llm.components import connected_components
-from nodelearn.llm.decontamination import benchmark_overlap
+from nodelearn.llm.decontamination import benchmark_index, benchmark_overlap
 from nodelearn.llm.encoding import byte_level_encoder, word_end_encoder
 from nodelearn.llm.hilbert import hilbert_index
 from nodelearn.llm.line_dedup import remove_boilerplate
@@ -184,8 +184,8 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
 def test_benchmark_overlap_equals_brute_force(spark):
     r = random.Random(6)
     word = lambda: r.choice(["the", "É", "x1", *(f"v{i}" for i in range(60))])
-    items = [" ".join(word() for _ in range(n)) for n in (30, 30, 13, 12, 4, 1, 200)] + [None, "...", ""]
-    texts = [" ".join(word() for _ in range(r.randint(0, 60))) for _ in range(60)] + [None, "", "."]
+    items = [" ".join(word() for _ in range(n)) for n in (30, 30, 13, 12, 4, 1, 200)] + [None, "...", "", "v0 " * 40, "v1 v2 " * 9]
+    texts = [" ".join(word() for _ in range(r.randint(0, 60))) for _ in range(60)] + [None, "", ".", "v0 " * 25, "x1 " + "v0 " * 13 + "x1", "v0 " * 12, "v2 v1 " * 20]
     for i in range(0, 60, 3):
         part = (items[i % 7] or "").split()
         a = r.randint(0, max(0, len(part) - 15))
@@ -205,6 +205,14 @@ def test_benchmark_overlap_equals_brute_force(spark):
         assert (out[i].n_words, out[i].n_hit, out[i]["items"]) == (len(words), len(hit), sorted(found)), i
 
 
+def test_benchmark_index_keeps_a_part_of_all_runs(spark):
+    r = random.Random(7)
+    texts = [" ".join(f"v{r.randint(0, 5_000)}" for _ in range(400)) for _ in range(20)]
+    runs = sum(len(t.split()) - 12 for t in texts)
+    kept = benchmark_index(frame(spark, texts).selectExpr("cast(doc_id as string) as id", "text")).count()
+    assert runs / 4 < kept < runs * 0.4
+
+
 def test_personal_data_equals_plain_patterns():
     r, digits = random.Random(3), lambda x: re.sub("[^0-9]", "", x)
     rules = [
