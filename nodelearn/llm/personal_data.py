@@ -82,21 +82,22 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans: list[list] = [[]] * batch.num_rows
         entities: list = [None] * batch.num_rows
         terms: list = [None] * batch.num_rows
+        uses: list = [None] * batch.num_rows
         kept: list = [None] * batch.num_rows
         for i in np.flatnonzero(np.asarray(pc.match_substring_regex(texts, r"@|[0-9][ ().-]*[0-9]"))):
             text = texts[int(i)].as_py()
             if found := find_personal_data(text):
                 spans[i] = [{"start": a, "place": k, "end": b, "kind": KINDS[k]} for k, a, b in found]
                 entities[i] = np.unique(_hash_entities([text[a:b] for _, a, b in found]))
-                terms[i] = np.unique(_other_words(text, [s[1:] for s in found])[0])
+                terms[i], uses[i] = np.unique(_other_words(text, [s[1:] for s in found])[0], return_counts=True)
                 kept[i] = text
         longs = pa.list_(pa.int64())
-        columns = [batch.column(0), pa.array(kept, pa.string()), pa.array(spans, _SPANS), pa.array(entities, longs), pa.array(terms, longs)]
-        yield pa.RecordBatch.from_arrays(columns, ["row", "text", "spans", "entities", "terms"])
+        columns = [batch.column(0), pa.array(kept, pa.string()), pa.array(spans, _SPANS), *(pa.array(x, longs) for x in (entities, terms, uses))]
+        yield pa.RecordBatch.from_arrays(columns, ["row", "text", "spans", "entities", "terms", "uses"])
 
 
 def _count_terms(allowed: np.ndarray):
-    """In how many texts of a slice each word stands, for words that the bit table ``allowed`` may hold."""
+    """In how many texts of a slice each word stands and how often, for words that the bit table ``allowed`` may hold; all words under null."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,8 +109,10 @@ def _count_terms(allowed: np.ndarray):
                 term, text = words.hashes[at].view(np.int64), np.searchsorted(words.first, at, "right")
                 first = np.ones(len(at), bool)
                 first[1:] = (term[1:] != term[:-1]) | (text[1:] != text[:-1])
-                values, counts = np.unique(term[first], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts.astype(np.int64))], ["term", "n"])
+                values, uses = np.unique(term, return_counts=True)
+                texts = np.unique(term[first], return_counts=True)[1]
+                columns = [pa.array([*values.tolist(), None], pa.int64()), pa.array(np.r_[texts, 0]), pa.array(np.r_[uses, len(words.hashes)])]
+                yield pa.RecordBatch.from_arrays(columns, ["term", "n", "uses"])
 
     return run
 
@@ -140,26 +143,40 @@ def _bit_table(values: DataFrame, name: str) -> np.ndarray:
 def _disclosures(rows: DataFrame) -> DataFrame:
     """(row, spans) for every row of (row, text); ``row`` is any struct and passes through."""
     row_type = rows.schema["row"].dataType.simpleString()
-    found = rows.mapInArrow(_scan, f"row {row_type}, text string, spans {SPAN_LIST}, entities array<long>, terms array<long>")
+    found = rows.mapInArrow(_scan, f"row {row_type}, text string, spans {SPAN_LIST}, entities array<long>, terms array<long>, uses array<long>")
     found = stored(found.withColumn("n", F.monotonically_increasing_id()), "personal-data")
     total = F.lit(float(max(found.count(), 2)))
 
-    mentions = found.select("n", F.explode("entities").alias("entity"))
-    terms = found.select("n", F.explode("terms").alias("term"))
-    counted = rows.select("text").mapInArrow(_count_terms(_bit_table(terms, "term")), "term long, n long")
-    with_term = counted.groupBy("term").agg(F.sum("n").alias("n_term"))
-    with_entity = mentions.groupBy("entity").agg(F.least(F.count("*"), total - 1).alias("n_entity"))
-    mentions = stored(mentions.join(with_entity, "entity"), "entities")
+    terms = found.select("n", F.explode(F.arrays_zip("terms", "uses")).alias("t")).select("n", F.col("t.terms").alias("term"), F.col("t.uses").alias("uses"))
+    counted = rows.select("text").mapInArrow(_count_terms(_bit_table(terms, "term")), "term long, n long, uses long")
+    with_term = stored(counted.groupBy("term").agg(F.sum("n").alias("n_term"), F.sum("uses").alias("term_uses")), "word-counts")
+    all_words = F.lit(float(max(with_term.where("term is null").agg(F.sum("term_uses")).first()[0] or 0, 1)))
+
+    # Entities that stand in the same documents can't be told apart, so a long list of addresses is judged as one.
+    mentions = found.select("n", F.explode("entities").alias("entity"), F.aggregate("uses", F.lit(0).cast("long"), lambda a, b: a + b).alias("words"))
+    documents = F.struct(F.count("*"), F.bit_xor(F.xxhash64("n")), F.sum(F.shiftright(F.xxhash64("n", F.lit(1)), 24)))
+    with_entity = mentions.groupBy("entity").agg(
+        F.xxhash64(documents).alias("group"), F.least(F.count("*"), total - 1).alias("n_entity"), F.least((F.sum("words") + 1) / all_words, F.lit(0.5)).alias("chance")
+    )
+    mentions = stored(mentions.join(with_entity, "entity").select("n", F.col("group").alias("entity"), "n_entity", "chance").distinct(), "entities")
+    groups = max(mentions.select("entity").distinct().count(), 1)
+    # Fewer than one of about total * groups pairs of a rare word and an entity passes this by chance.
+    needed = F.log(total * groups)
 
     # No word in more documents than this can reach GENERALISE, even if all documents of the entity have it.
     most = F.col("n_entity") * F.pow(total / F.col("n_entity"), F.lit(1 - GENERALISE))
-    limits = mentions.groupBy("n").agg(F.max(most).alias("most"))
-    rare = terms.join(with_term, "term").join(limits, "n").where(F.col("n_term") <= F.col("most")).select("n", "term", "n_term")
-    pairs = stored(rare.join(mentions.withColumn("most", most), "n").where(F.col("n_term") <= F.col("most")).drop("most"), "entity-words")
-    both = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both"), F.first("n_term").alias("n_term"), F.first("n_entity").alias("n_entity"))
-    chance = (F.col("n_both") - DISCOUNT + DISCOUNT * F.col("n_entity") / total) / F.col("n_term")
-    share = 1 + F.log(F.least(chance, F.lit(1.0))) / F.log(total / F.col("n_entity"))
-    revealing = both.select("entity", "term", share.alias("share")).where(F.col("share") >= GENERALISE)
+    possible = (F.col("n_term") <= F.col("most")) & (-F.col("term_uses") * F.log("chance") >= needed)
+    limits = mentions.groupBy("n").agg(F.max(most).alias("most"), F.min("chance").alias("chance"))
+    rare = terms.join(with_term, "term").join(limits, "n").where(possible).drop("most", "chance")
+    pairs = stored(rare.join(mentions.withColumn("most", most), "n").where(possible).drop("most"), "entity-words")
+    same = [F.first(c).alias(c) for c in ("n_term", "term_uses", "n_entity", "chance")]
+    both = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both"), F.sum("uses").alias("uses"), *same)
+    smoothed = (F.col("n_both") - DISCOUNT + DISCOUNT * F.col("n_entity") / total) / F.col("n_term")
+    share = 1 + F.log(F.least(smoothed, F.lit(1.0))) / F.log(total / F.col("n_entity"))
+    apart = F.col("term_uses") - F.col("uses")
+    evidence = F.col("uses") * F.log(F.col("uses") / F.col("term_uses") / F.col("chance"))
+    evidence += F.when(apart > 0, apart * F.log(apart / F.col("term_uses") / (1 - F.col("chance")))).otherwise(0.0)
+    revealing = both.where(evidence >= needed).select("entity", "term", share.alias("share")).where(F.col("share") >= GENERALISE)
 
     added = pairs.select("n", "entity", "term").join(revealing, ["entity", "term"]).groupBy("n", "term").agg(F.max("share").alias("share"))
     added = added.groupBy("n").agg(F.collect_list(F.struct("term", "share")).alias("revealing"))
@@ -174,7 +191,10 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     entity, that tell who is meant even when it is masked. A word t gives the
     share 1 + log p(e|t) / -log p(e) of the information in entity e. The
     probabilities are counted over whole documents; p(e|t) is smoothed by an
-    absolute discount, so rare entities are judged too, on less evidence.
+    absolute discount, so rare entities are judged too, on less evidence. The word
+    must also be used in the entity's documents so often that chance can't explain
+    it: by a bound on the binomial tail, less than one such pair is expected in the
+    whole corpus. A word used a single time is therefore left alone.
 
     Null and empty texts have no spans; null and repeated ids pass through row
     by row. Hot entities and words are counted with partial aggregates.

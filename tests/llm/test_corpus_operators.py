@@ -251,6 +251,20 @@ def test_words_far_from_a_rare_entity_are_found_and_sanitised(spark):
     assert out[0].text == f"[word] said: {common}write to [email], {common}or ask [word]."
 
 
+def test_ordinary_rare_words_stay(spark):
+    # Addresses and the name Zorblatt are made up for the test. Each text has rare words of its own.
+    r = random.Random(9)
+    rare = iter(range(10**6))
+    prose = lambda: " ".join(f"w{next(rare)}x" if r.random() < 0.1 else f"common{r.randint(0, 80)}" for _ in range(60))
+    texts = [prose() + (f" ask u{i}@mail.example.org" if i % 5 == 0 else "") for i in range(600)]
+    texts[7] = " ".join([prose(), *(f"p{i}@list.example.org" for i in range(3_000))])
+    for i in (1, 2, 3):
+        texts[i] = f"{prose()} Zorblatt {prose()} zed@lab.example.org"
+    out = by_id(personal_data.find_disclosures(frame(spark, texts)))
+    marked = [(i, texts[i][s.start : s.end]) for i in range(600) for s in out[i].spans if s.kind in ("generalise", "remove")]
+    assert marked == [(i, "Zorblatt") for i in (1, 2, 3)]
+
+
 def test_secrets_equal_plain_patterns_and_follow_names(spark):
     r = random.Random(8)
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
