@@ -143,3 +143,29 @@ def test_full_batch_metrics_by_graph(spark, sf01, trained):
             at = own == r["graph_id"]
             assert r["nodes"] == at.sum() and np.allclose((r["full_batch_loss"], r["full_batch_accuracy"]), _loss(x[at], y[at], w), rtol=1e-9)
             assert abs(r["by_graph_loss"] - other[split, r["graph_id"]]["loss"]) < 1e-9
+
+
+def test_rate_is_chosen_by_graphs_not_trained_on(spark, sf01):
+    feats, labels, gid, split_nodes, split_edges = brute.graph(sf01)
+    nodes = sorted(v for v in split_nodes["train"] if gid[v] is not None)
+    place = {g: i % 5 for i, g in enumerate(sorted({gid[v] for v in nodes}))}
+    f = {v: np.append(feats[v], 1.0) for v in nodes}
+
+    def inputs(ids):
+        own = set(ids)
+        m = brute.mean_inputs(ids, [(s, t) for s, t in split_edges["train"] if s in own and t in own], f, 51)
+        return np.array([np.r_[f[v], m[v]] for v in ids]), np.array([labels[v] for v in ids])
+
+    expected = {}
+    for fold in sorted(set(place.values())):
+        rest, held = ([v for v in nodes if (place[gid[v]] == fold) == inside] for inside in (False, True))
+        (x, y), (vx, vy) = inputs(rest), inputs(held)
+        for rate in S.RATES:
+            _, w = brute.full_batch(x, y, brute.batches(np.array(rest)), brute.w0(), lr=rate)
+            expected[rate, fold] = (len(held), *_loss(vx, vy, w))
+    mean = {rate: np.average([e[1] for (r, _), e in expected.items() if r == rate], weights=[e[0] for (r, _), e in expected.items() if r == rate]) for rate in S.RATES}
+    got = {(r["rate"], r["fold"]): r for r in S.cross_validate_rate(spark, sf01).collect()}
+    assert got.keys() == expected.keys()
+    for key, row in got.items():
+        assert np.allclose((row["nodes"], row["loss"], row["accuracy"]), expected[key], rtol=1e-9)
+        assert row["chosen"] == (key[0] == min(mean, key=mean.get))
