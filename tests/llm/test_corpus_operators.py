@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_boilerplate, keep_good
-from nodelearn.llm import near_duplicates, personal_data, secrets
+from nodelearn.llm import near_duplicates, neighbours, personal_data, secrets
 from nodelearn.llm.components import connected_components
 from nodelearn.llm.decontamination import benchmark_index, benchmark_overlap
 from nodelearn.llm.encoding import byte_level_encoder, word_end_encoder
@@ -378,6 +378,24 @@ def test_nearest_vectors_recall(spark):
     assert hits / total >= 0.9 and set(out[out.query_id == 3].vec_id) == {700, 701, 702, 703, 704}
 
 
+def test_windows_follow_clusters_and_not_the_size_of_the_table(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAST_RANGE", 32)
+    chosen, choose = [], neighbours.choose_windows
+    monkeypatch.setattr(neighbours, "choose_windows", lambda *a: chosen.append(choose(*a)) or chosen[-1])
+    for n in (3_000, 24_000):
+        r = np.random.default_rng(n)
+        v = r.normal(size=(n // 20, 32))[np.arange(n) % (n // 20)] + r.normal(size=(n, 32)) * 0.05
+        rows = spark.createDataFrame(pa.table({"vec_id": np.arange(n), "embedding": list(v)}))
+        found = {(x.query_id, x.vec_id) for x in neighbours.nearest_vectors(rows.where("vec_id % 50 = 0"), rows).collect()}
+        unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+        near = unit[::50] @ unit.T
+        near[np.arange(len(near)), np.arange(0, n, 50)] = -2
+        true = {(50 * i, int(j)) for i, row in enumerate(near) for j in np.argsort(-row)[:5]}
+        assert len(true & found) >= 0.9 * len(true)
+    small, large = (n * width for n, width in chosen)
+    assert large < 3 * small and large * 5 < 24_000 / 2
+
+
 def test_quality_on_held_out_documents(spark, sf01):
     docs, labels = (spark.read.parquet(os.path.join(sf01, f"{t}.parquet")) for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
