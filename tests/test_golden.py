@@ -17,6 +17,7 @@ from nodelearn.operators import neighbors as N
 from nodelearn.operators import nodes as V
 from nodelearn.plans import training as T
 from nodelearn.settings import new_output_dir
+from tests import brute
 
 W0 = np.array([[0.1, -0.2], [-0.3, 0.4], [0.05, -0.05], [0.2, 0.1], [-0.1, 0.3], [0.0, 0.0]])
 LINKS = [(0, 1), (1, 0), (0, 2), (0, 2), (1, 2), (2, 2), (3, 2), (5, 4), (4, 6), (7, 0), (99, 1)]
@@ -102,3 +103,23 @@ def test_a_graph_spans_partitions(spark, graph):
     assert np.allclose(runs[0].final, runs[1].final, rtol=1e-12, atol=1e-15)
     files = spark.read.parquet(f"{runs[1].out_dir}/design").select("graph_id", F.input_file_name().alias("file")).distinct().groupBy("graph_id").agg(F.count("*").alias("n"))
     assert max(r["n"] for r in files.collect()) > 1
+
+
+def test_many_small_graphs_share_jobs(spark):
+    """An epoch over many graphs takes a few jobs, and large graphs may lie in several partitions."""
+    rng = np.random.default_rng(5)
+    graph_id = np.repeat(np.arange(60), 4)
+    x, y = rng.normal(size=(240, 3)), (rng.random((240, 2)) < 0.5).astype(float)
+    rows = [(int(g), i - 100, x[i].tolist(), y[i].tolist()) for i, g in enumerate(graph_id)]
+    design = spark.createDataFrame(rows, "graph_id long, node_id long, x array<double>, labels array<double>")
+    history, w = brute.train_by_graph(graph_id, x, y, np.zeros((3, 2)), epochs=3, lr=0.5)
+    for rows_per_task, most_jobs in ((1000, 40), (3, 400)):
+        group = f"small-graphs-{rows_per_task}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            result = T.fit_by_graph(spark, design, np.zeros((3, 2)), new_output_dir(spark, group), epochs=3, lr=0.5, rows_per_task=rows_per_task)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert np.allclose(result.final, w, rtol=1e-9, atol=1e-12)
+        assert np.allclose([(r["loss"], r["accuracy"]) for r in result.history.orderBy("epoch").collect()], history, rtol=1e-9)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) < most_jobs
