@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_boilerplate, keep_good
+from corpus_pipeline import STAGES, drop_boilerplate, keep_good
 from nodelearn.llm import near_duplicates, neighbours, personal_data, secrets
 from nodelearn.llm.components import connected_components
 from nodelearn.llm.decontamination import benchmark_index, benchmark_overlap
@@ -349,7 +349,12 @@ def test_pipeline_leaves_no_emptied_texts_or_rests_of_copies(spark):
     footer, article = words("footer", 8), [words(f"part{i}x", 12) for i in range(10)]
     texts = ["\n".join([*article, f"edited by {i}"]) for i in range(6)] + [f"{words(f'own{i}x', 20)}\n{footer}" for i in range(6)] + [footer, "", None]
     docs = frame(spark, texts).withColumn("n_chars", F.length("text").cast("long"))
-    out = by_id(drop_boilerplate(spark, docs, ""))
+    left = [docs.count()]
+    for stage in [stage for name, stage in STAGES if name in ("near_duplicates", "line_dedup")]:
+        docs = stage(spark, docs, "").localCheckpoint()
+        left.append(docs.count())
+    assert left == [15, 10, 9]  # each of the two stages finds work of its own
+    out = by_id(docs)
     assert set(out) == {0, *range(6, 12), 13, 14} and out[0].text == texts[0]
     assert [footer in out[i].text for i in range(6, 12)] == [True] + [False] * 5 and out[7].n_chars == len(out[7].text)
 
