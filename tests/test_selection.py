@@ -7,6 +7,8 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from nodelearn.operators import blocks as B
+from nodelearn.operators import model as M
 from nodelearn.operators.running import running_totals
 from nodelearn.plans import model_jobs as J
 from nodelearn.plans import selection as S
@@ -169,3 +171,21 @@ def test_rate_is_chosen_by_graphs_not_trained_on(spark, sf01):
     for key, row in got.items():
         assert np.allclose((row["nodes"], row["loss"], row["accuracy"]), expected[key], rtol=1e-9)
         assert row["chosen"] == (key[0] == min(mean, key=mean.get))
+
+
+def test_a_step_over_two_parts_is_one_job(spark):
+    rng = np.random.default_rng(3)
+    x, y, w = rng.normal(size=(50, 3)), (rng.random((50, 2)) < 0.5).astype(float), rng.normal(size=(3, 2))
+    rows = [(int(i % 5 == 0), 0.5, x[i].tolist(), y[i].tolist()) for i in range(50)]
+    blocks = B.blocks_of_rows(spark.createDataFrame(rows, "part int, rw double, x array<double>, labels array<double>").coalesce(2), 3, 2)
+    spark.sparkContext.setJobGroup("one-step", "one-step")
+    try:
+        sums = B.sums_by_part(blocks, w, gradient_of=0)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        blocks.unpersist()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one-step")) == 1
+    for part, own in ((0, np.arange(50) % 5 > 0), (1, np.arange(50) % 5 == 0)):
+        a = M.sigmoid(x[own] @ w)
+        assert np.allclose(sums[part][0], x[own].T @ (a - y[own]) if part == 0 else 0)
+        assert np.allclose(sums[part][1:], (0.5 * M.eps_loss(a, y[own]).sum(), 0.5 * ((a > 0.5) == y[own]).sum()))
