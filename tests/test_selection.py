@@ -12,6 +12,7 @@ from nodelearn.operators import model as M
 from nodelearn.operators.running import running_totals
 from nodelearn.plans import model_jobs as J
 from nodelearn.plans import selection as S
+from nodelearn.plans.graph import SplitGraph
 from nodelearn.settings import NUM_LABELS
 from tests import brute
 from tests.helpers import duck
@@ -173,6 +174,15 @@ def test_rate_is_chosen_by_graphs_not_trained_on(spark, sf01):
         assert row["chosen"] == (key[0] == min(mean, key=mean.get))
 
 
+def test_cross_validation_keeps_a_node_once(spark, sf01):
+    graph = SplitGraph.from_folder(spark, sf01)
+    nodes = graph.members.where("split = 'train' and graph_id is not null").count()
+    rows = S.fold_rows(graph, 5)
+    assert rows.count() == nodes
+    assert rows.where("size(near) > 1").count() > 0
+    assert rows.where("size(means) <> 51 * size(near)").count() == 0
+
+
 def test_a_step_over_two_parts_is_one_job(spark):
     rng = np.random.default_rng(3)
     x, y, w = rng.normal(size=(50, 3)), (rng.random((50, 2)) < 0.5).astype(float), rng.normal(size=(3, 2))
