@@ -140,6 +140,8 @@ def partial_sums(
     loss: str = "eps",
     x_col: str = "x",
     y_col: str = "labels",
+    gradient: bool = True,
+    in_order: bool = False,
 ) -> DataFrame:
     """Per partition and group, partial sums of the gradient Xᵀδ and of the metrics.
 
@@ -148,16 +150,27 @@ def partial_sums(
     the row weight times the row's summed cell loss and correct cells;
     WEIGHT_CELL holds the summed row weight. Without ``weight_col`` each row
     weighs 1. Adding the partials by (group, cell) gives exact sums for any
-    partitioning.
+    partitioning. Without ``gradient`` there are only the metric cells. If each
+    partition is sorted by its group, ``in_order`` hands a group on as soon as the next
+    begins, so that a task never holds the gradients of all its groups.
     """
     spark = df.sparkSession
     n_in, n_out = weights.shape
     w_b = spark.sparkContext.broadcast(np.ascontiguousarray(weights))
     loss_fn = LOSSES[loss]
-    cells = n_in * n_out
+    cells = n_in * n_out if gradient else 0
     cell_ids = np.concatenate([np.arange(cells, dtype=np.int32), np.array([LOSS_CELL, ACCURACY_CELL, WEIGHT_CELL], dtype=np.int32)])
     cols = [c for c in (group_col, weight_col) if c] + [x_col, y_col]
 
+    def packed(k, g: np.ndarray, extra: np.ndarray) -> pa.RecordBatch:
+        values = np.concatenate([g.ravel(), extra])
+        arrays = [pa.array(cell_ids), pa.array(values)]
+        names = ["cell", "value"]
+        if group_col:
+            arrays.insert(0, pa.array(np.full(len(values), k)))
+            names.insert(0, group_col)
+        return pa.RecordBatch.from_arrays(arrays, names=names)
+
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = w_b.value
         acc: dict = {}
@@ -168,7 +181,7 @@ def partial_sums(
             y = to_matrix(b.column(y_col), n_out)
             rw = b.column(weight_col).to_numpy(zero_copy_only=False).astype(np.float64) if weight_col else np.ones(len(x))
             a = sigmoid(x @ w)
-            d = guarded_delta(a, y)
+            d = guarded_delta(a, y) if gradient else None
             row_loss = loss_fn(a, y).sum(axis=1)
             row_acc = ((a > THRESHOLD) == (y == 1.0)).sum(axis=1).astype(np.float64)
             if group_col:
@@ -177,21 +190,16 @@ def partial_sums(
             else:
                 groups = [(None, slice(None))]
             for k, sel in groups:
-                g = x[sel].T @ d[sel]
+                if in_order and k not in acc:
+                    yield from (packed(done, *acc.pop(done)) for done in list(acc))
+                g = x[sel].T @ d[sel] if gradient else np.zeros(0)
                 extra = np.array([(rw[sel] * row_loss[sel]).sum(), (rw[sel] * row_acc[sel]).sum(), rw[sel].sum()])
                 if k in acc:
                     acc[k][0] += g
                     acc[k][1] += extra
                 else:
                     acc[k] = [g, extra]
-        for k, (g, extra) in acc.items():
-            values = np.concatenate([g.ravel(), extra])
-            arrays = [pa.array(cell_ids), pa.array(values)]
-            names = ["cell", "value"]
-            if group_col:
-                arrays.insert(0, pa.array(np.full(len(values), k)))
-                names.insert(0, group_col)
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+        yield from (packed(k, *sums) for k, sums in acc.items())
 
     schema = "cell int, value double"
     if group_col:

@@ -88,8 +88,9 @@ def output_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed x^T delta of every batch under the start weights, one row per cell."""
-    design = export_design_table(spark, data_dir)
-    sums = M.summed(M.partial_sums(design, start_weights(), group_col="batch_id"), "batch_id")
+    # A batch's rows meet in one task, where its sums are complete.
+    design = export_design_table(spark, data_dir).repartitionByRange("batch_id").sortWithinPartitions("batch_id")
+    sums = M.partial_sums(design, start_weights(), group_col="batch_id", in_order=True)
     return _cells(sums, NUM_LABELS).select("batch_id", "i", "j", "g")
 
 
@@ -114,8 +115,8 @@ def gradient_step(spark: SparkSession, data_dir: str, lr: float = 0.001) -> Data
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and accuracy of each batch under the start weights."""
     design = export_design_table(spark, data_dir)
-    sums = M.summed(M.partial_sums(design, start_weights(), group_col="batch_id"), "batch_id")
-    wide = sums.where(F.col("cell") < 0).groupBy("batch_id").pivot("cell", [M.LOSS_CELL, M.ACCURACY_CELL, M.WEIGHT_CELL]).agg(F.first("value"))
+    sums = M.summed(M.partial_sums(design, start_weights(), group_col="batch_id", gradient=False), "batch_id")
+    wide = sums.groupBy("batch_id").pivot("cell", [M.LOSS_CELL, M.ACCURACY_CELL, M.WEIGHT_CELL]).agg(F.first("value"))
     n = F.col(str(M.WEIGHT_CELL))
     return wide.select(
         "batch_id",

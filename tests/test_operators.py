@@ -76,3 +76,19 @@ def test_every_map_entry_is_accounted_for(spark, tmp_path):
     assert reasons == [*((k, None, "bad_value") for k in "23456"), ("7", None, "conflict"), ("7", None, "conflict"), ("n/a", None, "bad_key")]
     assert [(r["node_id"], r["row_idx"]) for r in found if not r["reason"]] == [(1, 5)]
     assert V.load_id_map(read_id_map_file(spark, str(tmp_path / "ids.json"))).quarantine.count() == 8
+
+
+def test_sorted_groups_are_handed_on_one_by_one(spark):
+    rows = [(i // 4, [float(i), 1.0], [float(i % 2)]) for i in range(40)]
+    df = spark.createDataFrame(rows, "g int, x array<double>, labels array<double>").coalesce(1)
+    w = np.array([[0.1], [-0.2]])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "6")
+    try:
+        sums = M.partial_sums(df, w, group_col="g", in_order=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = {(r["g"], r["cell"]): r["value"] for r in M.summed(M.partial_sums(df, w, group_col="g"), "g").collect()}
+    assert len(sums) == len(expected) == 50
+    assert all(np.isclose(r["value"], expected[r["g"], r["cell"]]) for r in sums)
+    metrics = M.partial_sums(df, w, group_col="g", gradient=False).collect()
+    assert {(r["g"], r["cell"]): r["value"] for r in metrics} == {k: v for k, v in expected.items() if k[1] < 0}
