@@ -24,14 +24,15 @@ def induced_edges(links: DataFrame, members: DataFrame) -> DataFrame:
     """Per split, the distinct links whose two ends are both nodes of that split.
 
     ``members`` holds (node_id, split) rows. Self-loops stay and direction is
-    kept. A node in two splits takes its edges into both.
+    kept. A node in two splits takes its edges into both. If members have a
+    graph_id, an edge gets that of its source.
     """
-    m = members.select("node_id", "split")
+    graph = [c for c in members.columns if c == "graph_id"]
     return (
         distinct_pairs(links)
-        .join(m.withColumnRenamed("node_id", "source"), "source")
-        .join(m.withColumnRenamed("node_id", "target"), ["target", "split"])
-        .select("split", "source", "target")
+        .join(members.select(F.col("node_id").alias("source"), "split", *graph), "source")
+        .join(members.select(F.col("node_id").alias("target"), "split"), ["target", "split"])
+        .select("split", "source", "target", *graph)
     )
 
 

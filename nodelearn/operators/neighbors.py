@@ -9,7 +9,7 @@ map side, so a hot target costs one partial row per map partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nodelearn.operators.nodes import append_bias
@@ -22,6 +22,19 @@ def edge_messages(edges: DataFrame, vectors: DataFrame, vec_col: str = "f", out:
     return edges.join(src, "source")
 
 
+def messages_by_graph(edges: DataFrame, vectors: DataFrame, vec_col: str = "f", out: str = "message") -> DataFrame:
+    """``edge_messages`` of edges and vectors with a graph_id, a graph's messages side by side.
+
+    Most links stay inside a graph. Sums per target then leave a task as few rows,
+    however many tasks there are; after a join on the source alone, a target's
+    messages lie in as many tasks as it has neighbours. ``vectors`` holds a node once.
+    """
+    src = vectors.select("graph_id", F.col("node_id").alias("source"), F.col(vec_col).alias(out))
+    both = edges.unionByName(src, allowMissingColumns=True).repartitionByRange("graph_id", "source")
+    own = F.first(out, ignorenulls=True).over(Window.partitionBy("graph_id", "source"))
+    return both.withColumn(out, own).where(F.col("target").isNotNull() & F.col(out).isNotNull())
+
+
 def neighbor_mean(
     edges: DataFrame,
     vectors: DataFrame,
@@ -37,7 +50,8 @@ def neighbor_mean(
     in-edges get no row. Vectors hold no nulls, so all positions share one count;
     a mean of each would double the partial rows, most of what is shuffled.
     """
-    msgs = edge_messages(edges, vectors, vec_col, "_v")
+    known = "graph_id" in edges.columns and "graph_id" in vectors.columns
+    msgs = (messages_by_graph if known else edge_messages)(edges, vectors, vec_col, "_v")
     means = [F.sum(F.col("_v")[i]) / F.count(F.lit(1)) for i in range(width)]
     return msgs.groupBy(*keys, F.col("target").alias("node_id")).agg(
         F.array(*means).alias("neighbor_mean"), F.count(F.lit(1)).alias(degree_col)
@@ -63,7 +77,7 @@ def attach_neighbors(
 
 def split_neighbors(members: DataFrame, edges: DataFrame, nodes: DataFrame, features: int = NUM_FEATURES) -> DataFrame:
     """Every (split, node) with its bias-extended neighbour mean ``m`` and ``in_degree``."""
-    f = append_bias(nodes).select("node_id", "f")
+    f = append_bias(nodes).select("node_id", "graph_id", "f")
     means = neighbor_mean(edges, f, features + 1)
     return attach_neighbors(members.select("split", "node_id"), means, features + 1)
 
@@ -118,9 +132,9 @@ def single_bias_rows(
             e.join(g.select(F.col("node_id").alias("source"), F.col("graph_id").alias("gs")), "source")
             .join(g.select(F.col("node_id").alias("target"), F.col("graph_id").alias("gt")), "target")
             .where(F.col("gs") == F.col("gt"))
-            .select("split", "source", "target")
+            .select("split", "source", "target", F.col("gs").alias("graph_id"))
         )
-    raw = m.select("node_id", F.col("features").alias("raw"))
+    raw = m.select("node_id", "graph_id", F.col("features").alias("raw"))
     means = neighbor_mean(e, raw, features, vec_col="raw")
     with_m = attach_neighbors(m.select("split", "node_id", "graph_id", "features", "labels"), means, features)
     return with_m.select(

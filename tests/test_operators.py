@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nodelearn.operators import links as L
 from nodelearn.operators import model as M
+from nodelearn.operators import neighbors as N
 from nodelearn.operators import nodes as V
 from nodelearn.sources.json_maps import read_class_map_file, read_id_map_file
 
@@ -92,3 +93,17 @@ def test_sorted_groups_are_handed_on_one_by_one(spark):
     assert all(np.isclose(r["value"], expected[r["g"], r["cell"]]) for r in sums)
     metrics = M.partial_sums(df, w, group_col="g", gradient=False).collect()
     assert {(r["g"], r["cell"]): r["value"] for r in metrics} == {k: v for k, v in expected.items() if k[1] < 0}
+
+
+def test_a_graphs_messages_leave_a_task_as_few_rows(spark):
+    # Twenty graphs of ten nodes, each node linked to all others of its graph.
+    nodes = spark.range(200).selectExpr("id as node_id", "id % 20 as graph_id", "array(cast(id as double)) as f")
+    ends = [nodes.selectExpr(f"node_id as {end}", "graph_id") for end in ("source", "target")]
+    edges = ends[0].join(ends[1], "graph_id").where("source <> target")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = N.messages_by_graph(edges, nodes).localCheckpoint()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {(r["source"], r["target"], r["message"][0]) for r in got.collect()} == {(s, t, float(s)) for s in range(200) for t in range(s % 20, 200, 20) if s != t}
+    assert got.select("target", F.spark_partition_id()).distinct().count() < 2 * 200
