@@ -2,7 +2,7 @@
 
 The inputs of the model do not depend on its weights, so all graph work is
 one join of edges to source vectors and one grouped mean per target, done
-once before training. The mean is one ``sum`` per vector position and one count
+once before training. The mean is one ``avg`` per vector position
 inside a single aggregate: it runs in generated code with partial aggregation on the
 map side, so a hot target costs one partial row per map partition.
 """
@@ -47,12 +47,11 @@ def neighbor_mean(
 
     ``edges`` must already be distinct per (keys, source, target); the count
     of rows is then the number of distinct in-neighbours. Targets without
-    in-edges get no row. Vectors hold no nulls, so all positions share one count;
-    a mean of each would double the partial rows, most of what is shuffled.
+    in-edges get no row.
     """
     known = "graph_id" in edges.columns and "graph_id" in vectors.columns
     msgs = (messages_by_graph if known else edge_messages)(edges, vectors, vec_col, "_v")
-    means = [F.sum(F.col("_v")[i]) / F.count(F.lit(1)) for i in range(width)]
+    means = [F.avg(F.col("_v")[i]) for i in range(width)]
     return msgs.groupBy(*keys, F.col("target").alias("node_id")).agg(
         F.array(*means).alias("neighbor_mean"), F.count(F.lit(1)).alias(degree_col)
     )
