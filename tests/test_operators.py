@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from nodelearn.operators import blocks as B
 from nodelearn.operators import links as L
 from nodelearn.operators import model as M
 from nodelearn.operators import neighbors as N
@@ -107,3 +109,15 @@ def test_a_graphs_messages_leave_a_task_as_few_rows(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert {(r["source"], r["target"], r["message"][0]) for r in got.collect()} == {(s, t, float(s)) for s in range(200) for t in range(s % 20, 200, 20) if s != t}
     assert got.select("target", F.spark_partition_id()).distinct().count() < 2 * 200
+
+
+def test_sums_of_many_rows_need_little_memory():
+    rng = np.random.default_rng(1)
+    x, has, w = rng.normal(size=(20_000, 5)), rng.random((20_000, 121)) < 0.3, rng.normal(size=(5, 121))
+    tracemalloc.start()
+    grad, loss, correct = B.sums_of_block(x, has, w, "floored")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    a = M.sigmoid(x @ w)
+    assert np.allclose(grad, x.T @ (a - has)) and np.isclose(loss, M.floored_loss(a, has).sum()) and correct == ((a > 0.5) == has).sum()
+    assert peak < 20_000 * 121
