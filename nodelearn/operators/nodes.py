@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nodelearn.functions.parsing import all_finite, label_bits, label_vector, node_id_from_key
+from nodelearn.functions.parsing import all_finite, label_vector, node_id_from_key
 from nodelearn.settings import NUM_FEATURES, NUM_LABELS
 from nodelearn.sources.tables import GraphInputs
 
@@ -56,11 +56,10 @@ def load_class_map(class_map: DataFrame, width: int = NUM_LABELS) -> Checked:
     )
     valid = parsed.where(F.col("node_id").isNotNull() & F.col("labels").isNotNull())
     per_id = valid.groupBy("node_id").agg(
-        F.min(label_bits(F.col("labels"))).alias("lo"),
-        F.max(label_bits(F.col("labels"))).alias("hi"),
-        F.first("labels").alias("labels"),
+        F.min(F.col("labels").cast("array<tinyint>")).alias("lo"),
+        F.max(F.col("labels").cast("array<tinyint>")).alias("hi"),
     )
-    rows = per_id.where(F.col("lo") == F.col("hi")).select("node_id", "labels")
+    rows = per_id.where(F.col("lo") == F.col("hi")).select("node_id", F.col("lo").cast("array<double>").alias("labels"))
     conflicting = per_id.where(F.col("lo") != F.col("hi")).select("node_id")
     rejected = parsed.where(F.col("node_id").isNull() | F.col("labels").isNull()).select(
         "node_key",

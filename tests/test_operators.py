@@ -111,6 +111,14 @@ def test_a_graphs_messages_leave_a_task_as_few_rows(spark):
     assert got.select("target", F.spark_partition_id()).distinct().count() < 2 * 200
 
 
+def test_label_vectors_are_compared_as_bytes(spark):
+    entries = spark.createDataFrame([("1", "[0, 1]"), ("01", "[0,1]"), ("2", "[1, 0]"), ("2", "[1, 1]")], "node_key string, labels_text string")
+    checked = V.load_class_map(entries, width=2)
+    assert [tuple(r) for r in checked.rows.collect()] == [(1, [0.0, 1.0])]
+    assert sorted(r["reason"] for r in checked.quarantine.collect()) == ["conflict", "conflict"]
+    assert "first(labels" not in checked.rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sums_of_many_rows_need_little_memory():
     rng = np.random.default_rng(1)
     x, has, w = rng.normal(size=(20_000, 5)), rng.random((20_000, 121)) < 0.3, rng.normal(size=(5, 121))
