@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from nodelearn.operators.nodes import select_split, split_label
 
+# About 10 MB of ids.
+MOST_BROADCAST_IDS = 500_000
+
 
 def distinct_pairs(links: DataFrame) -> DataFrame:
     """Distinct ordered (source, target) pairs of the link records with a non-null target."""
@@ -256,12 +259,13 @@ def dangling_ids(links: DataFrame, graph_nodes: DataFrame) -> DataFrame:
 def with_dangling_flag(df: DataFrame, dangling: DataFrame, out: str = "dangling") -> DataFrame:
     """Add ``out``: whether the row's source or target is a dangling id.
 
-    ``dangling`` is usually tiny next to the links; adaptive execution
-    broadcasts it once its measured size is under the threshold, and
-    otherwise shuffles as for any join.
+    ``dangling`` is usually tiny next to the links. Up to MOST_BROADCAST_IDS of
+    them are broadcast, so that no link moves; more are joined by a shuffle.
     """
     # Computed once and stored, since both ends are looked up in it.
     d = dangling.select("node_id").checkpoint(eager=True)
+    if d.count() <= MOST_BROADCAST_IDS:
+        d = F.broadcast(d)
     return (
         df.join(d.select(F.col("node_id").alias("source"), F.lit(True).alias("_ds")), "source", "left")
         .join(d.select(F.col("node_id").alias("target"), F.lit(True).alias("_dt")), "target", "left")

@@ -111,6 +111,13 @@ def test_a_graphs_messages_leave_a_task_as_few_rows(spark):
     assert got.select("target", F.spark_partition_id()).distinct().count() < 2 * 200
 
 
+def test_links_stay_in_place_when_few_ids_are_dangling(spark):
+    links = spark.range(50).selectExpr("id as source", "id + 1 as target")
+    flagged = L.with_dangling_flag(links, spark.createDataFrame([(7,), (50,)], "node_id bigint"))
+    assert "Exchange hashpartitioning" not in flagged._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["source"] for r in flagged.where("dangling").collect()) == [6, 7, 49]
+
+
 def test_label_vectors_are_compared_as_bytes(spark):
     entries = spark.createDataFrame([("1", "[0, 1]"), ("01", "[0,1]"), ("2", "[1, 0]"), ("2", "[1, 1]")], "node_key string, labels_text string")
     checked = V.load_class_map(entries, width=2)
