@@ -1,20 +1,28 @@
 """One-hop mean aggregation and the model inputs built from it.
 
 The inputs of the model do not depend on its weights, so all graph work is
-one join of edges to source vectors and one grouped mean per target, done
-once before training. The mean is one ``avg`` per vector position
-inside a single aggregate: it runs in generated code with partial aggregation on the
-map side, so a hot target costs one partial row per map partition.
+one grouped mean per target, done once before training. Edges are laid beside
+their sources' vectors, and each task adds up its own messages, so that no message
+is ever built as a row and a hot target costs few partial rows per task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nodelearn.operators.model import from_matrix, to_matrix
 from nodelearn.operators.nodes import append_bias
 from nodelearn.settings import NUM_FEATURES
 
+# Edges and vectors that a task adds up at once.
+CHUNK_BYTES = 8 << 20
+
 
 def edge_messages(edges: DataFrame, vectors: DataFrame, vec_col: str = "f", out: str = "message") -> DataFrame:
     """Each edge with its source's vector; ``vectors`` holds (node_id, vec_col)."""
@@ -29,12 +37,73 @@ def messages_by_graph(edges: DataFrame, vectors: DataFrame, vec_col: str = "f",
     however many tasks there are; after a join on the source alone, a target's
     messages lie in as many tasks as it has neighbours. ``vectors`` holds a node once.
     """
-    src = vectors.select("graph_id", F.col("node_id").alias("source"), F.col(vec_col).alias(out))
-    both = edges.unionByName(src, allowMissingColumns=True).repartitionByRange("graph_id", "source")
+    both = _beside_sources(edges, vectors, ["graph_id", "source"], vec_col, out)
     own = F.first(out, ignorenulls=True).over(Window.partitionBy("graph_id", "source"))
     return both.withColumn(out, own).where(F.col("target").isNotNull() & F.col(out).isNotNull())
 
 
+def _beside_sources(edges: DataFrame, vectors: DataFrame, place: list[str], vec_col: str, out: str) -> DataFrame:
+    """Edges and their sources' vectors as rows of one table, dealt out by ranges of ``place``."""
+    src = vectors.withColumn("source", F.col("node_id")).select(*place, F.col(vec_col).alias(out))
+    return edges.unionByName(src, allowMissingColumns=True).repartitionByRange(*place)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Table]:
+    """The batches put together into tables of about ``chunk_bytes``."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= chunk_bytes:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def message_sums(edges: DataFrame, vectors: DataFrame, width: int, vec_col: str = "f", keys: tuple[str, ...] = (), chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Partial sums of the source vectors of each target's edges: (keys, target, total, n), some rows per target.
+
+    ``vectors`` holds a node once, with finite vectors. Edges are dealt out by the
+    graph of their source, if both sides have a graph_id, and by the source: nodes
+    that share targets then mostly lie in one task, which sums up their messages.
+    """
+    known = "graph_id" in edges.columns and "graph_id" in vectors.columns
+    place = ["graph_id", "source"] if known else ["source"]
+    both = _beside_sources(edges.select(*place, *keys, "target"), vectors, place, vec_col, "_v")
+    # A row without a target is a vector, and stands before its node's edges.
+    rows = both.sortWithinPartitions(*place, F.col("target").asc_nulls_first()).select("source", "target", *keys, "_v")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, known_vectors = np.zeros(0, np.int64), np.zeros((0, width))
+        for chunk in _chunks(batches, chunk_bytes):
+            chunk = chunk.combine_chunks()
+            is_vector = np.asarray(pc.is_null(chunk["target"]))
+            source = chunk["source"].to_numpy()
+            # The last vector so far may belong to the first edges of this chunk.
+            ids = np.r_[ids[-1:], source[is_vector]]
+            known_vectors = np.r_[known_vectors[-1:], to_matrix(chunk["_v"].drop_null(), width)]
+            owner = np.cumsum(is_vector) + (len(ids) - is_vector.sum()) - 1
+            at = np.flatnonzero(~is_vector & (owner >= 0))
+            at = at[ids[owner[at]] == source[at]]
+            if not len(at):
+                continue
+            own = chunk.select([*keys, "target"]).take(pa.array(at))
+            group = np.zeros(len(at), np.int64)
+            for name in own.column_names:
+                codes = own[name].combine_chunks().dictionary_encode("encode")
+                group = group * len(codes.dictionary) + codes.indices.to_numpy()
+            _, first, group = np.unique(group, return_index=True, return_inverse=True)
+            owner = owner[at]
+            total = np.stack([np.bincount(group, column[owner]) for column in np.ascontiguousarray(known_vectors.T)], axis=1)
+            found = own.take(pa.array(first)).append_column("total", from_matrix(total)).append_column("n", pa.array(np.bincount(group)))
+            yield from found.to_batches(max_chunksize=10_000)
+
+    types = dict(edges.dtypes)
+    return rows.mapInArrow(add_up, ", ".join([*(f"{k} {types[k]}" for k in (*keys, "target")), "total array<double>", "n bigint"]))
+
+
 def neighbor_mean(
     edges: DataFrame,
     vectors: DataFrame,
@@ -49,12 +118,10 @@ def neighbor_mean(
     of rows is then the number of distinct in-neighbours. Targets without
     in-edges get no row.
     """
-    known = "graph_id" in edges.columns and "graph_id" in vectors.columns
-    msgs = (messages_by_graph if known else edge_messages)(edges, vectors, vec_col, "_v")
-    means = [F.avg(F.col("_v")[i]) for i in range(width)]
-    return msgs.groupBy(*keys, F.col("target").alias("node_id")).agg(
-        F.array(*means).alias("neighbor_mean"), F.count(F.lit(1)).alias(degree_col)
-    )
+    sums = message_sums(edges, vectors, width, vec_col, keys)
+    # Over the same rows, the mean total by the mean count is the total by the count.
+    means = [F.avg(F.col("total")[i]) / F.avg("n") for i in range(width)]
+    return sums.groupBy(*keys, F.col("target").alias("node_id")).agg(F.array(*means).alias("neighbor_mean"), F.sum("n").alias(degree_col))
 
 
 def attach_neighbors(
@@ -91,14 +158,16 @@ def split_design_rows(members: DataFrame, neighbors: DataFrame, splits: tuple[st
 
     ``keep`` names further columns of the members to pass through.
     """
-    own = append_bias(members.where(F.col("split").isin(*splits))).select("split", "node_id", "f", "labels", *keep)
+    # Labels are zeros and ones: as bytes they take an eighth of the memory in the join.
+    small = F.col("labels").cast("array<tinyint>").alias("labels")
+    own = append_bias(members.where(F.col("split").isin(*splits))).select("split", "node_id", "f", small, *keep)
     nb = neighbors.where(F.col("split").isin(*splits))
     if len(splits) == 1:
         # One split: both sides hold only it, so node_id alone is the key.
         joined = own.join(nb.drop("split"), "node_id")
     else:
         joined = own.join(nb, ["split", "node_id"])
-    return joined.select("split", "node_id", F.concat("f", "m").alias("x"), "labels", *keep)
+    return joined.select("split", "node_id", F.concat("f", "m").alias("x"), F.col("labels").cast("array<double>").alias("labels"), *keep)
 
 
 def undirected_neighbors(

@@ -111,6 +111,29 @@ def test_a_graphs_messages_leave_a_task_as_few_rows(spark):
     assert got.select("target", F.spark_partition_id()).distinct().count() < 2 * 200
 
 
+def test_messages_are_summed_where_they_lie(spark):
+    # Node 3 has no vector, node 0 no edges; each node links to the ten after it.
+    nodes = spark.range(100).where("id <> 3").selectExpr("id as node_id", "array(cast(id as double), 1D) as f")
+    edges = spark.range(1, 90).selectExpr("id as source", "explode(sequence(id + 1, id + 10)) as target", "if(id % 2 = 0, 'a', null) as kind")
+    expected = {}
+    for s in set(range(1, 90)) - {3}:
+        for t in range(s + 1, s + 11):
+            expected.setdefault((None if s % 2 else "a", t), []).append(float(s))
+    means = N.neighbor_mean(edges, nodes, 2, keys=("kind",)).collect()
+    assert {(r["kind"], r["node_id"]): r["in_degree"] for r in means} == {k: len(v) for k, v in expected.items()}
+    assert all(np.allclose(r["neighbor_mean"], [np.mean(expected[r["kind"], r["node_id"]]), 1.0]) for r in means)
+    assert N.message_sums(edges, nodes, 2, keys=("kind",)).count() < edges.count() / 2
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = N.message_sums(edges, nodes, 2, keys=("kind",), chunk_bytes=1).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    totals = {}
+    for r in rows:
+        totals[r["kind"], r["target"]] = totals.get((r["kind"], r["target"]), 0) + r["total"][0]
+    assert totals == {k: sum(v) for k, v in expected.items()}
+
+
 def test_links_stay_in_place_when_few_ids_are_dangling(spark):
     links = spark.range(50).selectExpr("id as source", "id + 1 as target")
     flagged = L.with_dangling_flag(links, spark.createDataFrame([(7,), (50,)], "node_id bigint"))
