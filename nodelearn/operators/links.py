@@ -61,10 +61,14 @@ def reciprocal_links(links: DataFrame) -> DataFrame:
 
 
 def symmetrize(edges: DataFrame, keys: tuple[str, ...] = ("split",)) -> DataFrame:
-    """United with their reverses and merged, within each group of ``keys``; idempotent."""
-    cols = [*keys, "source", "target"]
-    both = edges.select(*cols).unionByName(reverse_links(edges.select(*cols)))
-    return both.distinct()
+    """United with their reverses and merged, within each group of ``keys``; idempotent.
+
+    No end is null. Edges are merged as unordered pairs, half as many rows as both directions.
+    """
+    pairs = edges.select(*keys, F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")).distinct()
+    one = F.struct(F.col("a").alias("source"), F.col("b").alias("target"))
+    other = F.struct(F.col("b").alias("source"), F.col("a").alias("target"))
+    return pairs.select(*keys, F.inline(F.when(F.col("a") == F.col("b"), F.array(one)).otherwise(F.array(one, other))))
 
 
 def degree_table(links: DataFrame) -> DataFrame:

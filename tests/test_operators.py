@@ -159,3 +159,10 @@ def test_sums_of_many_rows_need_little_memory():
     a = M.sigmoid(x @ w)
     assert np.allclose(grad, x.T @ (a - has)) and np.isclose(loss, M.floored_loss(a, has).sum()) and correct == ((a > 0.5) == has).sum()
     assert peak < 20_000 * 121
+
+
+def test_both_directions_are_merged_as_one_pair(spark):
+    edges = spark.createDataFrame([("a", 1, 2), ("a", 2, 1), ("a", 3, 3), ("b", 2, 1), ("a", 5, 4)], "split string, source bigint, target bigint")
+    both = L.symmetrize(edges)
+    assert sorted(tuple(r) for r in both.collect()) == [("a", 1, 2), ("a", 2, 1), ("a", 3, 3), ("a", 4, 5), ("a", 5, 4), ("b", 1, 2), ("b", 2, 1)]
+    assert "Union" not in both._jdf.queryExecution().executedPlan().toString()
