@@ -16,7 +16,9 @@ from nodelearn.operators import links as L
 from nodelearn.operators import neighbors as N
 from nodelearn.operators import nodes as V
 from nodelearn.plans import training as T
+from nodelearn.plans.graph import SplitGraph
 from nodelearn.settings import new_output_dir
+from nodelearn.sources.tables import GraphInputs
 from tests import brute
 
 W0 = np.array([[0.1, -0.2], [-0.3, 0.4], [0.05, -0.05], [0.2, 0.1], [-0.1, 0.3], [0.0, 0.0]])
@@ -123,3 +125,15 @@ def test_many_small_graphs_share_jobs(spark):
         assert np.allclose(result.final, w, rtol=1e-9, atol=1e-12)
         assert np.allclose([(r["loss"], r["accuracy"]) for r in result.history.orderBy("epoch").collect()], history, rtol=1e-9)
         assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) < most_jobs
+
+
+def test_graph_inputs_join_links_to_nodes_twice(spark):
+    """Links are cut to splits and to graphs in one go, also when used in both directions."""
+    nodes = spark.createDataFrame([(i, g, False, False, [float(i)] * 50, [0.0] * 121) for i, g in enumerate([0, 0, 1, 1, None, None])], "node_id long, graph_id long, test boolean, val boolean, features array<double>, labels array<double>")
+    links = spark.createDataFrame([(0, 1), (1, 2), (3, 2), (3, 2), (3, 3), (4, 5), (0, 4)], "source long, target long")
+    graph = SplitGraph(GraphInputs(None, links, None, None, None), {"nodes": nodes})
+    for undirected, expected in ((False, {0: 0.0, 1: 0.0, 2: 3.0, 3: 3.0}), (True, {0: 1.0, 1: 0.0, 2: 3.0, 3: 2.5})):
+        design = graph.single_bias_design("train", undirected=undirected)
+        assert {r["node_id"]: r["x"][51] for r in design.collect()} == expected
+        # Two joins cut the links, and one puts the means on the nodes.
+        assert design._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 3
